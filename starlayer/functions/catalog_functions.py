@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 DISCOUNT_RATE = 0.95
 
@@ -45,7 +46,7 @@ def call_catalog_function(qualified_name: str, *args: Column | str) -> Column:
     return F.call_function(qualified_name, *args)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unicode_upper(values: pd.Series) -> pd.Series:
     # Full Unicode upper case: one letter may become several ("ß" -> "SS").
     return values.str.upper()

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlayer.operators.materialize import stable
+
 _RID = "__sl_rk_rid"
 _PID = "__sl_rk_pid"
 _FIRST = "__sl_rk_first"
@@ -56,14 +58,14 @@ def with_group_prefix(
     keys should make rows unique unless such rows are interchangeable. Group columns
     may be NULL; NULL is a group of its own.
 
-    The range exchange has a fixed number of partitions so that adaptive execution
-    never re-cuts it between the summary and the numbering, and both read the same
-    shuffle output.
+    Range bounds come from a sample, so the numbered rows are checkpointed once and
+    both the per-partition summary and the final numbering read that copy.
     """
     group_cols = list(group_cols)
     n = _num_partitions(df, num_partitions)
     full_order = [F.asc_nulls_first(c) for c in group_cols] + list(order_keys)
-    ranged = (
+    # Numbered once and stored: the summary and the rows below must see the same cut.
+    ranged = stable(
         df.repartitionByRange(n, *full_order)
         .sortWithinPartitions(*full_order)
         .withColumn(_RID, F.monotonically_increasing_id())
