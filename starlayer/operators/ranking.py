@@ -8,7 +8,7 @@ summary turns local numbers into global ones. No group is ever gathered in one t
 
 Ties are resolved on pre-aggregated data: ``rank`` and ``dense_rank`` depend only on
 the distinct (group, order value) pairs and their counts, so those are computed on
-that much smaller table and joined back.
+that much smaller table (bounded by the number of distinct values) and joined back.
 """
 
 from __future__ import annotations
@@ -141,21 +141,23 @@ def add_rankings(
         out = out.withColumn(row_number_col, (F.col(row_number_col) + 1).cast("int"))
 
     if dense_rank_col or rank_col:
+        # Ranks depend only on the distinct (group, value) pairs and their counts, a
+        # table bounded by the number of distinct values, not by rows; windows over
+        # it are cheap even for a group holding most rows.
         tie_cols = partition_by + order_by
-        distinct_values = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias(_WEIGHT))
-        ranks = distinct_values
+        counts = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias(_WEIGHT))
+        w = Window.partitionBy(*partition_by).orderBy(*keys)
         rank_cols = []
         if dense_rank_col:
-            ranks = with_group_prefix(ranks, partition_by, keys, dense_rank_col, num_partitions=num_partitions)
-            ranks = ranks.withColumn(dense_rank_col, (F.col(dense_rank_col) + 1).cast("int"))
+            counts = counts.withColumn(dense_rank_col, F.dense_rank().over(w).cast("int"))
             rank_cols.append(dense_rank_col)
         if rank_col:
-            ranks = with_group_prefix(
-                ranks, partition_by, keys, rank_col, weight_col=_WEIGHT, num_partitions=num_partitions
+            before = w.rowsBetween(Window.unboundedPreceding, -1)
+            counts = counts.withColumn(
+                rank_col, (F.coalesce(F.sum(_WEIGHT).over(before), F.lit(0)) + 1).cast("int")
             )
-            ranks = ranks.withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))
             rank_cols.append(rank_col)
-        renamed = ranks.select(*[F.col(c).alias(f"__sl_rk_t_{c}") for c in tie_cols], *rank_cols)
+        renamed = counts.select(*[F.col(c).alias(f"__sl_rk_t_{c}") for c in tie_cols], *rank_cols)
         cond = F.lit(True)
         for c in tie_cols:
             cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_t_{c}"))
@@ -170,27 +172,31 @@ def top_with_ties(
     k: int,
     rank_col: str = "rank",
     descending: bool = True,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Rows whose rank (one plus the number of rows of the group strictly before them)
     is at most ``k``; ties at the boundary are all kept.
 
-    The rank is computed on the distinct (group, order value) counts, and the few
-    winning values are joined back, so rows never move to a per-group task.
+    Only the ``k`` largest distinct values of a group can have a rank of at most
+    ``k``. Those are found on the distinct (group, value) counts with a dense rank
+    filter, which Spark evaluates as a per-partition group limit before the shuffle;
+    the winning values (at most ``k`` per group) are joined back, so rows never move
+    to a per-group task.
     """
     partition_by, order_by = list(partition_by), list(order_by)
     keys = [_sort_key(c, descending) for c in order_by]
     tie_cols = partition_by + order_by
     counts = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    ranked = with_group_prefix(counts, partition_by, keys, rank_col, weight_col=_WEIGHT, num_partitions=num_partitions)
+    w = Window.partitionBy(*partition_by).orderBy(*keys) if partition_by else Window.orderBy(*keys)
+    candidates = counts.withColumn("__sl_rk_dense", F.dense_rank().over(w)).where(F.col("__sl_rk_dense") <= k)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     winners = (
-        ranked.withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))
+        candidates.withColumn(rank_col, (F.coalesce(F.sum(_WEIGHT).over(before), F.lit(0)) + 1).cast("int"))
         .where(F.col(rank_col) <= k)
         .select(*[F.col(c).alias(f"__sl_rk_t_{c}") for c in tie_cols], rank_col)
     )
     cond = F.lit(True)
     for c in tie_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_t_{c}"))
-    # At most k order values per group win, so this side is small; the planner
-    # broadcasts it when its measured size allows.
+    # At most k values per group win, so this side is small; the planner broadcasts
+    # it when its measured size allows.
     return df.join(winners, cond, "inner").drop(*[f"__sl_rk_t_{c}" for c in tie_cols])

@@ -32,6 +32,7 @@ def scd1_apply_loads(
     created_col: str = "create_date",
     updated_col: str = "update_date",
     num_partitions: int | None = None,
+    validate: bool = True,
 ) -> DataFrame:
     """Merge one or more loads into a type-1 dimension and return the new dimension.
 
@@ -47,10 +48,14 @@ def scd1_apply_loads(
       maximum (0 for an empty or absent target) in order of first load, then natural
       key.
     * Keys absent from the loads are kept unchanged; nothing is deleted.
+
+    ``validate`` runs the check for conflicting rows (one extra aggregation job);
+    read-only derivations over data known to be consistent may skip it.
     """
     attribute_cols = list(attribute_cols)
     rows = loads.select(key_col, load_col, *attribute_cols)
-    assert_one_row_per_key(rows, [key_col, load_col], "dimension load")
+    if validate:
+        assert_one_row_per_key(rows, [key_col, load_col], "dimension load")
     per_key = rows.groupBy(key_col).agg(
         F.min(load_col).alias("__sl_first"),
         F.max_by(F.struct(load_col, *attribute_cols), F.col(load_col)).alias("__sl_last"),
@@ -108,6 +113,7 @@ def scd2_history(
     tracked_cols: Sequence[str],
     valid_from_col: str = "valid_from",
     valid_to_col: str = "valid_to",
+    validate: bool = True,
 ) -> DataFrame:
     """Type-2 history of each key from its change log.
 
@@ -122,7 +128,8 @@ def scd2_history(
     """
     key_cols, tracked_cols = list(key_cols), list(tracked_cols)
     distinct = changes.select(*key_cols, sequence_col, *tracked_cols).distinct()
-    assert_one_row_per_key(distinct, [*key_cols, sequence_col], "change log")
+    if validate:
+        assert_one_row_per_key(distinct, [*key_cols, sequence_col], "change log")
     values = F.struct(*tracked_cols)
     w = Window.partitionBy(*key_cols).orderBy(sequence_col)
     opens = distinct.withColumn("__sl_prev", F.lag(values).over(w)).withColumn(

@@ -52,7 +52,9 @@ FACT_LINEAGE_COLUMNS = ["customer_id", "product_id", "landed_at"]
 DIM_PRODUCT_COLUMNS = ["product_id", *PRODUCT_TRACKED, "valid_from", "valid_to"]
 
 
-def customer_dimension(silver_customers: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def customer_dimension(
+    silver_customers: DataFrame, current: DataFrame | None = None, validate: bool = True
+) -> DataFrame:
     """Merge every load in ``silver_customers`` (one load per ``landed_at``) into
     ``current`` (or into an empty dimension) and return the new dimension."""
     return scd1_apply_loads(
@@ -62,6 +64,7 @@ def customer_dimension(silver_customers: DataFrame, current: DataFrame | None =
         load_col="landed_at",
         attribute_cols=CUSTOMER_ATTRIBUTES,
         surrogate_col="customer_key",
+        validate=validate,
     )
 
 
@@ -70,9 +73,9 @@ def product_stage(silver_products: DataFrame) -> DataFrame:
     return keep_passing(silver_products, PRODUCT_RULES)
 
 
-def product_dimension(stage: DataFrame) -> DataFrame:
+def product_dimension(stage: DataFrame, validate: bool = True) -> DataFrame:
     """Type-2 product history from validated changes, sequenced by ``changed_at``."""
-    return scd2_history(stage, ["product_id"], "changed_at", PRODUCT_TRACKED)
+    return scd2_history(stage, ["product_id"], "changed_at", PRODUCT_TRACKED, validate=validate)
 
 
 def latest_orders(silver_orders: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starlayer.config import apply_runtime_settings
 from starlayer.operators.merge import merge_upsert
 from starlayer.plans import gold, silver
-from starlayer.sources.tables import SnapshotTable, ensure_schemas, path_exists, register_table
+from starlayer.sources.tables import SnapshotTable, ensure_schemas, list_children, path_exists, register_table
 from starlayer.streaming.changes import (
     append_changes,
     expose_stream_view,
@@ -115,33 +115,60 @@ def bronze_rows(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame:
 
 # Silver.
 
-def _replace_silver(spark: SparkSession, layout: Layout, dataset: str, df: DataFrame) -> str:
-    path = layout.silver_table(dataset).write(spark, df)
+def bronze_mark(spark: SparkSession, layout: Layout, dataset: str) -> str:
+    """Identifies the bronze content of a dataset: its latest ingest batch folder."""
+    batches = [n for n in list_children(spark, f"{layout.bronze}/{dataset}") if n.startswith("batch-")]
+    return batches[-1] if batches else ""
+
+
+def _replace_silver(
+    spark: SparkSession, layout: Layout, dataset: str, build, skip_unchanged: bool = False
+) -> str:
+    """Replace silver ``dataset`` with ``build()``; with ``skip_unchanged`` keep the
+    current snapshot when bronze has no batch it was not built from."""
+    table = layout.silver_table(dataset)
+    mark = bronze_mark(spark, layout, dataset)
+    path = table.current_path(spark)
+    if not (skip_unchanged and path is not None and table.source_mark(spark) == mark):
+        path = table.write(spark, build(), source_mark=mark)
     ensure_schemas(spark, layout.silver_schema)
     register_table(spark, layout.name("silver", dataset), path, repoint=True)
     return path
 
 
-def run_silver_orders(spark: SparkSession, layout: Layout) -> str:
-    return _replace_silver(spark, layout, "orders", silver.orders_silver(bronze_rows(spark, layout, "orders")))
+def run_silver_orders(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> str:
+    return _replace_silver(
+        spark, layout, "orders", lambda: silver.orders_silver(bronze_rows(spark, layout, "orders")), skip_unchanged
+    )
 
 
-def run_silver_customers(spark: SparkSession, layout: Layout) -> str:
-    return _replace_silver(spark, layout, "customers", silver.customers_silver(bronze_rows(spark, layout, "customers")))
+def run_silver_customers(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> str:
+    return _replace_silver(
+        spark,
+        layout,
+        "customers",
+        lambda: silver.customers_silver(bronze_rows(spark, layout, "customers")),
+        skip_unchanged,
+    )
 
 
-def run_silver_regions(spark: SparkSession, layout: Layout) -> str:
-    bronze = spark.table(layout.name("bronze", "regions"))
-    return _replace_silver(spark, layout, "regions", silver.regions_silver(bronze))
+def run_silver_regions(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> str:
+    return _replace_silver(
+        spark,
+        layout,
+        "regions",
+        lambda: silver.regions_silver(spark.table(layout.name("bronze", "regions"))),
+        skip_unchanged,
+    )
 
 
-def run_silver_products(spark: SparkSession, layout: Layout) -> str:
+def run_silver_products(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> str:
     """Replace silver products and append the rows of newly ingested bronze batches
     to the product change table that feeds the dimension stream."""
     ensure_schemas(spark, layout.silver_schema)
     fn = silver.prepare_discount_function(spark, layout.silver_schema)
     bronze = bronze_rows(spark, layout, "products")
-    path = _replace_silver(spark, layout, "products", silver.products_silver(bronze, fn))
+    path = _replace_silver(spark, layout, "products", lambda: silver.products_silver(bronze, fn), skip_unchanged)
     done = -1
     if path_exists(spark, layout.product_changes):
         done = spark.read.parquet(layout.product_changes).agg(F.max(silver.INGEST_BATCH_COL)).first()[0]
@@ -158,11 +185,13 @@ def _with_batch(bronze: DataFrame, fn: str) -> DataFrame:
     return transformed.withColumnRenamed("__sl_batch", silver.INGEST_BATCH_COL)
 
 
-def run_silver(spark: SparkSession, layout: Layout) -> None:
-    run_silver_orders(spark, layout)
-    run_silver_customers(spark, layout)
-    run_silver_products(spark, layout)
-    run_silver_regions(spark, layout)
+def run_silver(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> None:
+    """All four silver jobs. ``skip_unchanged`` keeps a table whose bronze input has
+    no new batch, so a run with no new files rewrites nothing."""
+    run_silver_orders(spark, layout, skip_unchanged)
+    run_silver_customers(spark, layout, skip_unchanged)
+    run_silver_products(spark, layout, skip_unchanged)
+    run_silver_regions(spark, layout, skip_unchanged)
 
 
 def register_layer_tables(spark: SparkSession, layout: Layout, datasets=MANIFEST) -> DataFrame:
@@ -254,10 +283,18 @@ def run_fact_orders(spark: SparkSession, layout: Layout) -> str | None:
     """Merge order versions landed since the last run into the fact by order id, and
     resolve keys left NULL once their customer or product has arrived."""
     table = layout.gold_table("fact_orders")
+    inputs = [
+        layout.silver_table("orders").current_path(spark),
+        layout.gold_table("dim_customers").current_path(spark),
+        layout.gold_table("dim_products").current_path(spark),
+    ]
+    mark = "|".join(str(p) for p in inputs)
+    if table.exists(spark) and table.source_mark(spark) == mark:
+        return table.current_path(spark)
     current = table.read(spark)
     customers = layout.gold_table("dim_customers").read(spark)
     products = layout.gold_table("dim_products").read(spark)
-    orders = spark.read.parquet(layout.silver_table("orders").current_path(spark))
+    orders = spark.read.parquet(inputs[0])
     if current is not None:
         applied = current.agg(F.max("landed_at")).first()[0]
         if applied is not None:
@@ -271,7 +308,7 @@ def run_fact_orders(spark: SparkSession, layout: Layout) -> str | None:
             gold.resolve_missing_keys(current.where(unresolved), customers, products)
         )
         merged = merge_upsert(repaired, source, ["order_id"])
-    path = table.write(spark, merged)
+    path = table.write(spark, merged, source_mark=mark)
     ensure_schemas(spark, layout.gold_schema)
     register_table(spark, layout.name("gold", "fact_orders"), path, repoint=True)
     return path
@@ -287,7 +324,7 @@ def medallion_refresh(spark: SparkSession, layout: Layout, manifest=MANIFEST) ->
     apply_runtime_settings(spark)
     create_layer_schemas(spark, layout)
     run_bronze_manifest(spark, layout, manifest)
-    run_silver(spark, layout)
+    run_silver(spark, layout, skip_unchanged=True)
     register_layer_tables(spark, layout, manifest)
     run_product_stage(spark, layout)
     run_dim_products(spark, layout)

@@ -64,9 +64,22 @@ class Star:
     regions: DataFrame
 
 
+def customers_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension after every landed load. The landed tables promise one
+    row per customer and load, so this read-only derivation skips the load check
+    that the dimension job runs."""
+    return customer_dimension(silver_customers_of(spark, tables_dir), validate=False)
+
+
+def products_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension after every landed change (read-only, unchecked: the
+    landed tables promise one row per product and change time)."""
+    return product_dimension(product_stage(silver_products_of(spark, tables_dir)), validate=False)
+
+
 def star_of(spark: SparkSession, tables_dir: str) -> Star:
-    customers = customer_dimension(silver_customers_of(spark, tables_dir))
-    products = product_dimension(product_stage(silver_products_of(spark, tables_dir)))
+    customers = customers_of(spark, tables_dir)
+    products = products_of(spark, tables_dir)
     fact = fact_rows(latest_orders(silver_orders_of(spark, tables_dir)), customers, products)
     return Star(customers, products, fact, silver_regions_of(spark, tables_dir))
 
@@ -182,7 +195,7 @@ def revenue_by_year_brand_rollup(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def brand_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.brand_price_summary(product_dimension(product_stage(silver_products_of(spark, tables_dir))))
+    return reports.brand_price_summary(products_of(spark, tables_dir))
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,8 +204,7 @@ def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    customers = customer_dimension(silver_customers_of(spark, tables_dir))
-    return reports.customers_per_region(customers, silver_regions_of(spark, tables_dir))
+    return reports.customers_per_region(customers_of(spark, tables_dir), silver_regions_of(spark, tables_dir))
 
 
 def coupon_usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,12 +221,11 @@ def top_products_per_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def products_as_of(spark: SparkSession, tables_dir: str, as_of: str = CATALOGUE_AS_OF) -> DataFrame:
-    products = product_dimension(product_stage(silver_products_of(spark, tables_dir)))
-    return reports.products_as_of(products, as_of)
+    return reports.products_as_of(products_of(spark, tables_dir), as_of)
 
 
 def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_price_history(product_dimension(product_stage(silver_products_of(spark, tables_dir))))
+    return reports.product_price_history(products_of(spark, tables_dir))
 
 
 def fact_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,16 +103,34 @@ class SnapshotTable:
         path = self.current_path(spark)
         return spark.read.parquet(path) if path else None
 
-    def write(self, spark: SparkSession, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Store ``df`` as the next snapshot and return its folder."""
+    def write(
+        self,
+        spark: SparkSession,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        source_mark: str | None = None,
+    ) -> str:
+        """Store ``df`` as the next snapshot and return its folder.
+
+        ``source_mark`` records which inputs the snapshot was built from, so a later
+        run can tell that nothing changed (see ``source_mark``)."""
         versions = self._versions(spark)
         path = f"{self.root}/v{(versions[-1] + 1 if versions else 1):06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if source_mark is not None:
+            write_text(spark, f"{path}/_source_mark", source_mark)
         return path
 
+    def source_mark(self, spark: SparkSession) -> str | None:
+        """The inputs the current snapshot was built from, if recorded."""
+        path = self.current_path(spark)
+        if path is None or not path_exists(spark, f"{path}/_source_mark"):
+            return None
+        return read_text(spark, f"{path}/_source_mark")
+
 
 def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))

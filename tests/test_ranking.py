@@ -50,7 +50,7 @@ def test_top_with_ties_keeps_boundary_ties(spark):
         [(1, 2020, 10.0), (2, 2020, 9.0), (3, 2020, 9.0), (4, 2020, 9.0), (5, 2020, 8.0), (6, 2021, None)],
         "order_id long, year int, total_amount double",
     )
-    out = top_with_ties(df, ["year"], ["total_amount"], 3, rank_col="rank_flag", num_partitions=2)
+    out = top_with_ties(df, ["year"], ["total_amount"], 3, rank_col="rank_flag")
     got = sorted((r.order_id, r.rank_flag) for r in out.collect())
     assert got == [(1, 1), (2, 2), (3, 2), (4, 2), (6, 1)]
 
