@@ -25,11 +25,16 @@ def _as_column(c: Column | str) -> Column:
 
 
 def parse_iso_timestamp(text: Column | str) -> Column:
-    """Parse ISO-8601 text into a TIMESTAMP, or NULL when it does not parse."""
+    """Parse ISO-8601 text into a TIMESTAMP, or NULL when it does not parse.
+
+    The pattern check admits only the accepted shapes; Spark's own string-to-timestamp
+    cast (several times faster than a pattern-based parser) then validates the
+    calendar values, giving NULL for impossible ones. The text is read in the session
+    time zone, which must be UTC (a trailing ``Z`` says the same).
+    """
     trimmed = F.trim(_as_column(text))
-    normalised = F.regexp_replace(F.regexp_replace(trimmed, "Z$", ""), "T", " ")
-    parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd[ HH:mm:ss[.SSSSSSSSS]]"))
-    return F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), parsed)
+    utc_text = F.regexp_replace(trimmed, "Z$", "")
+    return F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), utc_text.try_cast("timestamp"))
 
 
 def is_unparsed_date(text: Column | str) -> Column:

@@ -36,6 +36,12 @@ def test_parse_iso_timestamp(spark):
         "2020-02-29T10:00:00Z": dt.datetime(2020, 2, 29, 10, 0),
         "  2021-01-01 01:02:03 ": dt.datetime(2021, 1, 1, 1, 2, 3),
         "2021-01-01 01:02:03.25": dt.datetime(2021, 1, 1, 1, 2, 3, 250000),
+        "2021-01-01T01:02:03.1234567Z": dt.datetime(2021, 1, 1, 1, 2, 3, 123456),
+        "2021-01-01 23:59:60": None,
+        "2021-01-01Z": dt.datetime(2021, 1, 1),
+        "2021-01-01T": None,
+        "2021-01-01 01:02": None,
+        "2021-01-01+01:00": None,
         "bad": None,
         "": None,
         "n/a": None,
