@@ -46,6 +46,9 @@ class Layout:
     bronze_schema: str = "bronze"
     silver_schema: str = "silver"
     gold_schema: str = "gold"
+    # Accept landed files whose schema drifts from the first file, rescuing values
+    # that do not fit into ``_rescued_data`` (slower: files are read per schema).
+    rescue_drift: bool = False
 
     def path(self, layer: str, name: str = "") -> str:
         base = f"{self.storage.rstrip('/')}/{layer}"
@@ -88,7 +91,9 @@ def run_bronze_ingest(spark: SparkSession, layout: Layout, dataset: str) -> Inge
     """Ingest the new files of one dataset and register ``bronze.<dataset>``."""
     apply_runtime_settings(spark)
     check_dataset_name(dataset)
-    result = ingest_dataset(spark, dataset, layout.landing, layout.bronze, layout.state)
+    result = ingest_dataset(
+        spark, dataset, layout.landing, layout.bronze, layout.state, rescue=layout.rescue_drift
+    )
     location = f"{layout.bronze}/{dataset}"
     if path_exists(spark, location):
         ensure_schemas(spark, layout.bronze_schema)

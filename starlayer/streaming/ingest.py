@@ -15,6 +15,14 @@ Every row gets ``_rescued_data``; it is NULL when all values fit the kept schema
 (which is always the case for files read with that schema).
 
 A small log records, per micro-batch, how many files and rows it added.
+
+With ``rescue=True`` files need not match the kept schema. The stream then carries
+only file paths (``binaryFile`` without content); each micro-batch reads its files
+grouped by their own schema and conforms them to the kept schema: a value that does
+not convert to the kept type becomes NULL and its original text goes to
+``_rescued_data``, as does every column the kept schema lacks; missing columns are
+NULL. ``_rescued_data`` is a JSON object of column name to original text, NULL when
+nothing was rescued.
 """
 
 from __future__ import annotations
@@ -31,6 +39,8 @@ from starlayer.plans.silver import INGEST_BATCH_COL, RESCUE_COL
 from starlayer.sources.tables import list_files_recursive, path_exists, read_text, write_text
 
 _FILE_COL = "__sl_source_file_path"
+# Fixed schema of Spark's binaryFile source; only the path is read.
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 @dataclass(frozen=True)
@@ -90,16 +100,68 @@ def tracked_schema(spark: SparkSession, paths: IngestPaths) -> StructType | None
     return schema
 
 
-def _batch_writer(spark: SparkSession, paths: IngestPaths, dataset: str, run_id: str):
+def conform_to_schema(df: DataFrame, kept: StructType, keep_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Columns of ``kept`` (converted with ``try_cast`` where types differ, NULL where
+    missing) plus ``_rescued_data``: JSON of the original text of values that did not
+    convert and of columns ``kept`` lacks; NULL when there are none. ``keep_cols``
+    pass through unchanged."""
+    have = {f.name: f.dataType for f in df.schema.fields if f.name not in keep_cols}
+    columns, rescued = [], []
+    for field in kept.fields:
+        if field.name not in have:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif have[field.name] == field.dataType:
+            columns.append(F.col(field.name))
+        else:
+            converted = F.col(field.name).try_cast(field.dataType)
+            columns.append(converted.alias(field.name))
+            lost = F.col(field.name).isNotNull() & converted.isNull()
+            rescued += [F.lit(field.name), F.when(lost, F.col(field.name).cast("string"))]
+    kept_names = {f.name for f in kept.fields}
+    for name in have:
+        if name not in kept_names:
+            rescued += [F.lit(name), F.col(name).cast("string")]
+    if rescued:
+        found = F.map_filter(F.create_map(*rescued), lambda k, v: v.isNotNull())
+        rescue = F.when(F.size(found) > 0, F.to_json(found))
+    else:
+        rescue = F.lit(None).cast("string")
+    return df.select(*columns, rescue.alias(RESCUE_COL), *keep_cols)
+
+
+def _read_conformed(spark: SparkSession, files: list[str], kept: StructType) -> DataFrame:
+    """Read ``files`` grouped by their own schema and conform each group."""
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for path in files:
+        schema = spark.read.parquet(path).schema
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    frames = [
+        conform_to_schema(
+            spark.read.schema(schema).parquet(*group).withColumn(_FILE_COL, F.col("_metadata.file_path")),
+            kept,
+            keep_cols=(_FILE_COL,),
+        )
+        for schema, group in groups.values()
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _batch_writer(spark: SparkSession, paths: IngestPaths, dataset: str, run_id: str, kept: StructType | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if kept is not None:
+            # Rescue mode: the batch holds file paths, bounded by maxFilesPerTrigger.
+            files = [r["path"] for r in batch.select("path").collect()]
+            if not files:
+                return
+            batch = _read_conformed(spark, files, kept)
+        else:
+            batch = batch.withColumn(RESCUE_COL, F.lit(None).cast("string"))
         batch = batch.persist()
         try:
-            rows = batch.drop(_FILE_COL).withColumns(
-                {
-                    RESCUE_COL: F.lit(None).cast("string"),
-                    INGEST_BATCH_COL: F.lit(batch_id).cast("bigint"),
-                }
-            )
+            rows = batch.drop(_FILE_COL).withColumns({INGEST_BATCH_COL: F.lit(batch_id).cast("bigint")})
             rows.write.mode("overwrite").parquet(f"{paths.bronze}/batch-{batch_id:09d}")
             stats = batch.agg(
                 F.count(F.lit(1)).alias("rows_added"),
@@ -125,26 +187,31 @@ def ingest_dataset(
     bronze_root: str,
     state_root: str,
     max_files_per_trigger: int | None = None,
+    rescue: bool = False,
 ) -> IngestResult:
     """Copy files of ``dataset`` not ingested before from ``landing_root/dataset`` to
     ``bronze_root/dataset``, keeping state under ``state_root/dataset``. Waits for
-    the run to finish and reports what it added."""
+    the run to finish and reports what it added. ``rescue`` accepts files whose
+    schema differs from the kept one (see the module notes)."""
     paths = IngestPaths.for_dataset(dataset, landing_root, bronze_root, state_root)
     schema = tracked_schema(spark, paths)
     if schema is None:
         return IngestResult(dataset, 0, 0, 0)
-    reader = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-    )
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    if rescue:
+        max_files_per_trigger = max_files_per_trigger or 1000
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(paths.landing).select("*", F.col("_metadata.file_path").alias(_FILE_COL))
+    if rescue:
+        stream = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(paths.landing).select("path")
+    else:
+        stream = reader.schema(schema).parquet(paths.landing).select(
+            "*", F.col("_metadata.file_path").alias(_FILE_COL)
+        )
     run_id = uuid.uuid4().hex
     query = (
         stream.writeStream.queryName(f"ingest_{dataset}_{run_id[:8]}")
-        .foreachBatch(_batch_writer(spark, paths, dataset, run_id))
+        .foreachBatch(_batch_writer(spark, paths, dataset, run_id, schema if rescue else None))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -53,3 +53,37 @@ def test_rewritten_file_is_not_read_again(spark, scratch):
 def test_refuses_bad_dataset_names(spark, scratch, name):
     with pytest.raises(ValueError):
         ingest_dataset(spark, name, f"{scratch}/l", f"{scratch}/b", f"{scratch}/s")
+
+
+def test_rescue_mode_keeps_values_that_do_not_fit(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    landing, bronze, state = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state"
+    os.makedirs(f"{landing}/items")
+
+    def land(name, table):
+        # Made-up landed files with drifting schemas.
+        pq.write_table(table, f"{landing}/items/{name}.parquet")
+
+    def run():
+        return ingest_dataset(spark, "items", landing, bronze, state, rescue=True)
+
+    land("d1", pa.table({"id": pa.array([1], pa.int64()), "price": pa.array([1.5])}))
+    assert run().rows_added == 1
+    assert run().rows_added == 0
+    land("d3", pa.table({"id": pa.array([2, 3], pa.int64()), "price": pa.array(["2.5", "n/a"])}))
+    assert run().rows_added == 2
+    land("d4", pa.table({"id": pa.array([4], pa.int64()), "colour": pa.array(["red"])}))
+    assert run().rows_added == 1
+    land("d1", pa.table({"id": pa.array([9], pa.int64()), "price": pa.array([9.5])}))
+    assert run().rows_added == 0
+    got = sorted((r.id, r.price, r._rescued_data) for r in read_bronze(spark, bronze, "items").collect())
+    assert got == [
+        (1, 1.5, None),
+        (2, 2.5, None),
+        (3, None, '{"price":"n/a"}'),
+        (4, None, '{"colour":"red"}'),
+    ]
