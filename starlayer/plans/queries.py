@@ -235,3 +235,13 @@ def fact_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def orphan_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orphan_order_keys(star_of(spark, tables_dir).fact)
+
+
+def revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star_of(spark, tables_dir)
+    return reports.revenue_by_segment(s.fact, s.customers)
+
+
+def category_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star_of(spark, tables_dir)
+    return reports.category_revenue_by_year(s.fact, s.products)

@@ -358,6 +358,17 @@ SELECT order_id, customer_id, product_id,
        CASE WHEN product_id IS NULL THEN 'missing' WHEN product_key IS NULL THEN 'unknown' END AS product_issue
 FROM fact WHERE customer_key IS NULL OR product_key IS NULL"""
 
+REVENUE_BY_SEGMENT = f"""WITH {FACT_CTES}
+SELECT f.year, c.segment, count(*) AS orders, {_cents_sum('f.total_amount')} AS revenue
+FROM fact f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY f.year, c.segment"""
+
+CATEGORY_REVENUE_BY_YEAR = f"""WITH {FACT_CTES},
+current_categories AS (SELECT product_id, category FROM dim_products WHERE valid_to IS NULL)
+SELECT f.year, p.category, count(*) AS orders, {_cents_sum('f.total_amount')} AS revenue
+FROM fact f LEFT JOIN current_categories p ON f.product_key = p.product_id
+GROUP BY f.year, p.category"""
+
 # The fact as stored (contract columns), for checking the stateful fact load.
 FACT_ORDERS = f"""WITH {FACT_CTES}
 SELECT order_id, customer_key, product_key, order_date, year, total_amount, coupon_code FROM fact"""

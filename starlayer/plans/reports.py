@@ -250,3 +250,27 @@ def orphan_order_keys(fact: DataFrame) -> DataFrame:
         issue("customer_id", "customer_key").alias("customer_issue"),
         issue("product_id", "product_key").alias("product_issue"),
     )
+
+
+def revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and exact revenue per order year and the buyer's customer segment
+    (from the type-1 dimension; NULL for unknown buyers or segments)."""
+    partial = _partial_revenue(fact, "year", "customer_key")
+    segments = customers.select(F.col("customer_key").alias("__sl_ck"), "segment")
+    joined = partial.join(segments, partial["customer_key"] == segments["__sl_ck"], "left")
+    return joined.groupBy("year", "segment").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").cast(CENTS).alias("revenue"),
+    )
+
+
+def category_revenue_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders and exact revenue per order year and the current product category
+    (NULL for unresolved products or categories)."""
+    partial = _partial_revenue(fact, "year", "product_key")
+    categories = current_versions(products).select(F.col("product_id").alias("__sl_pk"), "category")
+    joined = partial.join(categories, partial["product_key"] == categories["__sl_pk"], "left")
+    return joined.groupBy("year", "category").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").cast(CENTS).alias("revenue"),
+    )

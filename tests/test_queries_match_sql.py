@@ -41,6 +41,8 @@ QUERIES = [
     "product_price_history",
     "fact_orders_point_in_time",
     "orphan_order_keys",
+    "revenue_by_segment",
+    "category_revenue_by_year",
 ]
 
 
