@@ -369,7 +369,7 @@ SELECT f.year, p.category, count(*) AS orders, {_cents_sum('f.total_amount')} AS
 FROM fact f LEFT JOIN current_categories p ON f.product_key = p.product_id
 GROUP BY f.year, p.category"""
 
-# The fact as stored (contract columns), for checking the stateful fact load.
+# The fact as stored (published columns), for checking the stateful fact load.
 FACT_ORDERS = f"""WITH {FACT_CTES}
 SELECT order_id, customer_key, product_key, order_date, year, total_amount, coupon_code FROM fact"""
 
