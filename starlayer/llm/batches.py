@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,3 +42,25 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
             yield as_batch(list(function(*columns)), fields)
 
     return df.mapInArrow(run, schema)
+
+
+def add_columns(
+    documents: DataFrame, inputs: dict[str, Column], function: Callable[..., Iterator[tuple]], schema: str, carry: Iterable[str]
+) -> DataFrame:
+    """The ``carry`` columns of ``documents`` and new ones by ``schema``, for which
+    ``function`` yields one tuple a row from lists of the ``inputs``. A new column takes the
+    place of a carried one of its name.
+    """
+    new = StructType.fromDDL(schema)
+    carried = [c for c in dict.fromkeys(carry) if c not in new.names]
+    fields, kept = to_arrow_schema(new), len(carried)
+    rows = documents.select(*carried, *[c.alias(f"input {name}") for name, c in inputs.items()])
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                found = as_batch(list(function(*[c.to_pylist() for c in part.columns[kept:]])), fields)
+                yield pa.RecordBatch.from_arrays(part.columns[:kept] + found.columns, names=carried + fields.names)
+
+    return rows.mapInArrow(run, StructType([documents.schema[c] for c in carried] + new.fields))

@@ -18,13 +18,14 @@ import math
 import re
 import uuid
 from bisect import bisect_right
+from collections.abc import Sequence
 from itertools import accumulate
 
 import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.batches import map_rows
+from starlayer.llm.batches import add_columns
 from starlayer.llm.words import FOLD, folded_words
 from starlayer.operators.materialize import stable
 
@@ -101,13 +102,12 @@ def _placed(text: bytes, found: list[tuple]) -> list[tuple]:
 def benchmark_overlap(
     documents: DataFrame,
     benchmark: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
     window: int = 13,
     share: float = 0.05,
     block_chars: int = 4_000_000,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per document: its id, ``n_words``, ``n_hit`` (words inside shared windows),
+    """Per document: the ``carry`` columns, ``n_words``, ``n_hit`` (words inside shared windows),
     ``item_ids`` (distinct, sorted), ``runs`` (the shared runs with their places in
     the text) and ``contaminated`` (hit words reach ``share`` of all words).
 
@@ -115,16 +115,15 @@ def benchmark_overlap(
     are clean; items without words or id match nothing; repeated rows are kept. Further
     columns are ignored.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")
     )
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / block_chars) or 1
     if blocks == 1:
-        found = _scan(docs, items, window)
+        found = _scan(documents, items, window, carry)
     else:
-        found = _scan_blocks(docs, items, window, blocks)
+        found = _scan_blocks(documents, items, window, blocks, carry)
     hit = F.aggregate(
         "runs",
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -134,42 +133,36 @@ def benchmark_overlap(
         ),
         lambda a: a["n"].cast("long"),
     )
-    return found.select(
-        F.col("id").alias(id_col),
-        "n_words",
-        hit.alias("n_hit"),
-        F.array_sort(F.array_distinct(F.col("runs.item_id"))).alias("item_ids"),
-        "runs",
+    return found.withColumns(
+        {"n_hit": hit, "item_ids": F.array_sort(F.array_distinct(F.col("runs.item_id")))}
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(share)))
 
 
-def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _scan(docs: DataFrame, items: DataFrame, window: int, carry: Sequence[str]) -> DataFrame:
     block = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
     name = uuid.uuid4().hex
 
-    def find(ids, texts):
+    def find(texts):
         matcher = _BUILT.get(name)
         if matcher is None:
             _BUILT.clear()
             matcher = _BUILT[name] = ItemMatcher([(i, bytes(t)) for i, t in block.value], window)
-        for doc_id, text in zip(ids, texts, strict=True):
-            n_words, runs = matcher.runs(text)
-            yield doc_id, n_words, runs
+        for text in texts:
+            yield matcher.runs(text)
 
-    return map_rows(docs, find, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, runs {RUNS}")
+    return add_columns(docs, {"text": F.col("text").cast("binary")}, find, f"n_words long, runs {RUNS}", carry)
 
 
-def _scan_blocks(docs: DataFrame, items: DataFrame, window: int, blocks: int) -> DataFrame:
-    """Scan for one block of items after the other; equal rows share their finds."""
+def _scan_blocks(docs: DataFrame, items: DataFrame, window: int, blocks: int, carry: Sequence[str]) -> DataFrame:
+    """Scan for one block of items after the other; equal texts share their finds."""
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    keyed = docs.select(F.struct("id", F.md5("text").alias("digest")).alias("id"), "text")
-    parts = [
-        stable(_scan(keyed, items.where(block_of == b), window).where("size(runs) > 0")) for b in range(blocks)
-    ]
-    finds = parts[0]
-    for part in parts[1:]:
-        finds = finds.unionByName(part)
-    runs = finds.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
-    counted = _scan(keyed, items.limit(0), window).select("id", "n_words")
-    joined = counted.alias("d").join(runs.alias("r"), F.col("d.id").eqNullSafe(F.col("r.id")), "left")
-    return joined.select("d.id.id", "n_words", F.coalesce("r.runs", F.array().cast(RUNS)).alias("runs"))
+    keyed = docs.withColumn("digest", F.md5(F.col("text").cast("binary")))
+    finds = None
+    for block in range(blocks):
+        found = _scan(keyed, items.where(block_of == block), window, ["digest"]).where("size(runs) > 0")
+        found = stable(found.select("digest", F.explode("runs").alias("run")))
+        finds = found if finds is None else finds.unionByName(found)
+    runs = finds.distinct().groupBy("digest").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    counted = _scan(keyed, items.limit(0), window, [*carry, "digest"]).withColumnRenamed("runs", "none")
+    joined = counted.join(runs, "digest", "left").withColumn("runs", F.coalesce("runs", "none"))
+    return joined.drop("digest", "none")

@@ -11,13 +11,14 @@ if its probability lies clearly below those of the rightly recognised texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.batches import map_rows
+from starlayer.llm.batches import add_columns
 from starlayer.llm.subwords import collect_features, labelled_sample, sequence_counts
 from starlayer.llm.words import FOLD
 
@@ -103,8 +104,9 @@ def identify_language(
     dimensions: int = 16,
     epochs: int = 12,
     rate: float = 2.0,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang_pred``, ``score`` (its probability) and ``rejected``.
+    """Per document: the ``carry`` columns, ``lang_pred``, ``score`` (its probability) and ``rejected``.
 
     ``labelled`` has ``text`` and ``lang``; at most ``per_label`` rows of each language,
     picked by the hash of ``key``, are used. A text that is NULL or has no letter is
@@ -115,15 +117,14 @@ def identify_language(
     model = LanguageModel.fit(shares, labels, dimensions, epochs, rate) if labels else None
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def predict(ids, texts):
+    def predict(texts):
         known = shared.value
-        places, sure = known.predict([t or b"" for t in texts]) if known else ([0] * len(ids), [0.0] * len(ids))
-        for doc_id, text, place, score in zip(ids, texts, places, sure, strict=True):
+        places, sure = known.predict([t or b"" for t in texts]) if known else ([0] * len(texts), [0.0] * len(texts))
+        for text, place, score in zip(texts, places, sure, strict=True):
             if known is None or not has_letter(text):
-                yield doc_id, UNKNOWN, 0.0, True
+                yield UNKNOWN, 0.0, True
             else:
-                yield doc_id, known.languages[place], float(score), bool(score < known.least)
+                yield known.languages[place], float(score), bool(score < known.least)
 
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_rows(rows, predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    schema = "lang_pred string, score double, rejected boolean"
+    return add_columns(documents, {"text": F.col("text").cast("binary")}, predict, schema, carry)

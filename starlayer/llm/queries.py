@@ -16,6 +16,7 @@ from starlayer.llm.decontaminate import benchmark_overlap
 from starlayer.llm.language import identify_language
 from starlayer.llm.mixing import mix_sources
 from starlayer.llm.near_duplicates import near_duplicate_classes
+from starlayer.llm.neighbours import nearest_neighbours
 from starlayer.llm.quality import score_quality
 from starlayer.llm.repeats import remove_repeats
 from starlayer.llm.token_files import read_token_files, write_token_files
@@ -89,3 +90,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document is in."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all vectors."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
