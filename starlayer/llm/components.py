@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starlayer.operators.materialize import stable
 
+#: Few edges are kept in few partitions, as each round costs every partition some files.
+EDGES_A_TASK = 500_000
+
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for every node of
@@ -20,14 +23,17 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs, before = stable(pairs.distinct()), None
+    tasks = pairs.count() // EDGES_A_TASK + 1
     while (now := _checksum(pairs)) != before:
         before = now
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = large.coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pairs = stable(small.unionByName(least.withColumnRenamed("least", "b")).distinct())
+        pairs = small.unionByName(least.withColumnRenamed("least", "b")).coalesce(tasks).distinct()
+        pairs = stable(pairs.coalesce(tasks))
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 

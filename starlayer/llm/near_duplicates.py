@@ -11,9 +11,9 @@ diagonal than two similar texts allow are left out, and the longest chain of pai
 keeps the order in both is the alignment. Its share of all runs of the two texts must
 reach ``similarity``.
 
-Groups aren't expanded into all pairs. Equal texts are merged first. Then every document
-is aligned with the smallest one of each group that shares a sketch; in further rounds,
-only those still apart from it are aligned among themselves, in the same way.
+Groups aren't expanded into all pairs. Equal texts are merged first. Then the documents
+that share a sketch are aligned with a few hubs among them, those with the most company;
+further rounds take the next hubs, until nothing more is found to belong together.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from bisect import bisect_left
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.batches import map_rows
@@ -31,6 +31,9 @@ from starlayer.llm.shingles import labelled_shingles
 from starlayer.llm.words import WordHashes, folded_words
 from starlayer.operators.materialize import stable
 
+#: Documents of each bucket that a round compares with all others of the bucket.
+HUBS = 4
+
 
 def order_sketches(shingles: np.ndarray, sketches: int, taken: int, seed: int = 11) -> list[int]:
     """One signed 64-bit hash for each sketch of ``taken`` shingles in text order."""
@@ -110,34 +113,36 @@ def near_duplicate_classes(
 def _verified_links(texts: DataFrame, buckets: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` between similar documents that share a ``key`` of ``buckets``.
 
-    In each round, every bucket aligns one hub, the document with the most company in all
-    its buckets, with the documents that aren't connected to it yet. The hub then leaves
-    the bucket. When a round finds no link, nothing similar is left apart.
+    The documents of a bucket are ranked by the company that they have in all their buckets.
+    In each round, the next ``HUBS`` of them are aligned with those that aren't connected to
+    them yet. When a round finds no link, nothing similar is left apart.
     """
     company = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")), "key")
-    company = company.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    company = stable(company.groupBy("doc_id").agg(F.sum("n").alias("company")))
     members = stable(buckets.join(company, "doc_id"))
     texts = stable(texts.join(company.select("doc_id"), "doc_id", "left_semi"))
-    links = None
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("company"), "doc_id"))
+    links, first = None, 1
     while True:
-        labels = component_labels(links) if links is not None else None
-        if labels is None:
-            placed = members.withColumn("class", F.col("doc_id"))
-        else:
-            placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            placed = placed.withColumn("class", F.coalesce("label", "doc_id")).drop("label")
-        hubs = placed.groupBy("key").agg(
-            F.max(F.struct("company", (-F.col("doc_id")).alias("id"), "class")).alias("hub"),
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-        )
-        hubs = stable(hubs.where("low <> high").select("key", (-F.col("hub.id")).alias("hub"), F.col("hub.class").alias("hub_class")))
-        pairs = placed.join(hubs, "key").where("class <> hub_class").select("hub", "doc_id").distinct()
+        hubs = members.withColumn("rank", rank).where(F.col("rank") < first + HUBS).where(F.col("rank") >= first)
+        hubs = hubs.select("key", F.col("doc_id").alias("hub"))
+        pairs = members.join(hubs, "key").where("doc_id <> hub")
+        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+        if links is not None:
+            pairs = _apart(pairs, component_labels(links))
         found = stable(_similar(pairs, texts, words, similarity))
-        if found.isEmpty():
-            return links if links is not None else found
-        links = found if links is None else stable(links.unionByName(found))
-        members = stable(members.join(hubs.select("key", F.col("hub").alias("doc_id")), ["key", "doc_id"], "left_anti"))
+        if links is not None and found.isEmpty():
+            return links
+        links = found if links is None else links.unionByName(found)
+        first += HUBS
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose two documents have different labels."""
+    for name in ("doc_id", "hub"):
+        pairs = pairs.join(labels.toDF(name, f"{name} label"), name, "left")
+    label = lambda name: F.coalesce(F.col(f"{name} label"), F.col(name))
+    return pairs.where(label("doc_id") != label("hub")).select("doc_id", "hub")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
