@@ -23,7 +23,7 @@ _PUNCTUATION = ",.;:!?"
 class TokenEncoder:
     """Encodes texts with the tokenizer file at ``path``, without special tokens."""
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -54,6 +54,17 @@ class TokenEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
 
+def shared_encoder(path: str) -> TokenEncoder:
+    """This process's encoder for ``path``, with the words that earlier tasks met."""
+    if path not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[path] = TokenEncoder(path)
+    return _ENCODERS[path]
+
+
+_ENCODERS: dict[str, TokenEncoder] = {}
+
+
 class _Pieces(dict):
     """Ids of the words after a blank; a word after a line break starts with it."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.batches import map_rows
-from starlayer.llm.encoder import TokenEncoder
+from starlayer.llm.encoder import shared_encoder
 
 GROUP = ["source", "lang", "tokenizer_version"]
 _STORED = "source string, lang string, tokenizer_version string, documents long, tokens long, batch string, attempt string"
@@ -22,13 +22,11 @@ _STORED = "source string, lang string, tokenizer_version string, documents long,
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document; a NULL or empty text has none."""
-    encoders: list[TokenEncoder] = []
 
     def count(ids, texts):
-        if not encoders:
-            encoders.append(TokenEncoder(tokenizer_path))
+        encoder = shared_encoder(tokenizer_path)
         for doc_id, text in zip(ids, texts, strict=True):
-            yield doc_id, len(encoders[0].encode(text))
+            yield doc_id, len(encoder.encode(text))
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_rows(documents.select("doc_id", "text"), count, f"doc_id {kind}, n_tokens long")

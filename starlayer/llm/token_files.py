@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starlayer.llm.batches import arrow_schema, as_batch, columns_of, map_rows
 from starlayer.llm.elias_fano import EliasFano
-from starlayer.llm.encoder import TokenEncoder
+from starlayer.llm.encoder import TokenEncoder, shared_encoder
 
 _MAGIC = b"TOKSHARD"
 _HEAD = struct.Struct("<8sIq")
@@ -51,7 +51,7 @@ def write_token_files(
     fields = arrow_schema(_MANIFEST)
 
     def write(batches):
-        encoder = TokenEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         store, root = _store(folder)
         store.create_dir(root, recursive=True)
         part, files = TaskContext.get().partitionId(), 0
