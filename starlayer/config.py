@@ -9,6 +9,8 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,11 +34,15 @@ def apply_runtime_settings(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when it is not set: state must never go to a machine-local folder.
+    When it is not set, a session on one machine gets a scratch folder; any other raises,
+    as state must never go to a machine-local folder of a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="starlayer-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return configured.rstrip("/")

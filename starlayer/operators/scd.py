@@ -74,17 +74,20 @@ def scd1_apply_loads(
             F.col(surrogate_col).alias("__sl_sk"),
             F.col(created_col).alias("__sl_created"),
             F.col(updated_col).alias("__sl_updated"),
+            *[F.col(c).alias(f"__sl_old_{c}") for c in attribute_cols],
         )
         joined = incoming.join(known, incoming[key_col] == known["__sl_k"], "left")
         fresh = joined.where(F.col("__sl_sk").isNull()).select(*incoming.columns)
+        # A load that arrives late can only show that the key is older than it seemed.
+        newer = F.col(load_col) >= F.col("__sl_updated")
         updates = joined.where(
-            F.col("__sl_sk").isNotNull() & (F.col(load_col) >= F.col("__sl_updated"))
+            F.col("__sl_sk").isNotNull() & (newer | (F.col("__sl_first") < F.col("__sl_created")))
         ).select(
             F.col("__sl_sk").alias(surrogate_col),
             key_col,
-            *attribute_cols,
-            F.col("__sl_created").alias(created_col),
-            F.col(load_col).alias(updated_col),
+            *[F.when(newer, F.col(c)).otherwise(F.col(f"__sl_old_{c}")).alias(c) for c in attribute_cols],
+            F.least("__sl_created", "__sl_first").alias(created_col),
+            F.greatest("__sl_updated", load_col).alias(updated_col),
         )
 
     numbered = assign_consecutive_keys(

@@ -23,8 +23,16 @@ from pyspark.sql import functions as F
 
 from starlayer.config import apply_runtime_settings
 from starlayer.operators.merge import merge_upsert
+from starlayer.operators.versions import assert_one_row_per_key
 from starlayer.plans import gold, silver
-from starlayer.sources.tables import SnapshotTable, ensure_schemas, list_children, path_exists, register_table
+from starlayer.sources.tables import (
+    SnapshotTable,
+    ensure_schemas,
+    list_children,
+    list_committed,
+    path_exists,
+    register_table,
+)
 from starlayer.streaming.changes import (
     append_changes,
     expose_stream_view,
@@ -174,16 +182,28 @@ def run_silver_products(spark: SparkSession, layout: Layout, skip_unchanged: boo
     fn = silver.prepare_discount_function(spark, layout.silver_schema)
     bronze = bronze_rows(spark, layout, "products")
     path = _replace_silver(spark, layout, "products", lambda: silver.products_silver(bronze, fn), skip_unchanged)
-    done = -1
-    if path_exists(spark, layout.product_changes):
-        done = spark.read.parquet(layout.product_changes).agg(F.max(silver.INGEST_BATCH_COL)).first()[0]
-        done = -1 if done is None else done
-    new_rows = _with_batch(bronze.where(F.col(silver.INGEST_BATCH_COL) > F.lit(done)), fn)
-    if not new_rows.isEmpty():
-        append_changes(new_rows, layout.product_changes, "append")
+    done = set(list_committed(spark, layout.product_changes))
+    for part in list_committed(spark, f"{layout.bronze}/products"):
+        if part not in done:
+            rows = bronze.where(F.col(silver.INGEST_BATCH_COL) == _batch_number(part))
+            append_changes(_with_batch(rows, fn), layout.product_changes, "append", part)
     return path
 
 
+def _batch_number(part: str) -> int:
+    """The ingest batch that a bronze folder such as ``batch-000000007`` holds."""
+    return int(part.removeprefix("batch-"))
+
+
+def _not_applied(spark: SparkSession, layout: Layout, dataset: str, applied: str | None) -> DataFrame:
+    """Bronze rows of the ingest batches after ``applied``; all rows if that isn't known.
+
+    Rows are chosen by the batch that brought them, as landing times can repeat or come
+    late."""
+    rows = bronze_rows(spark, layout, dataset)
+    return rows.where(F.col(silver.INGEST_BATCH_COL) > _batch_number(applied)) if applied else rows
+
+
 def _with_batch(bronze: DataFrame, fn: str) -> DataFrame:
     """Silver product rows that keep the bronze batch they came from."""
     transformed = silver.products_silver(bronze.withColumnRenamed(silver.INGEST_BATCH_COL, "__sl_batch"), fn)
@@ -226,7 +246,7 @@ PRODUCT_STAGE_VIEW = "dim_products_view"
 def run_product_stage(spark: SparkSession, layout: Layout):
     """Stream new product changes through the quality rules into the stage table and
     expose the stage as a streaming view for the dimension."""
-    if not path_exists(spark, layout.product_changes):
+    if not list_committed(spark, layout.product_changes):
         return None
     result = run_rules_stage(
         stream_changes(spark, layout.product_changes).drop(silver.INGEST_BATCH_COL),
@@ -270,15 +290,12 @@ def run_dim_customers(spark: SparkSession, layout: Layout) -> str | None:
     """Merge the customer loads not yet applied into the type-1 dimension."""
     table = layout.gold_table("dim_customers")
     current = table.read(spark)
-    loads = spark.read.parquet(layout.silver_table("customers").current_path(spark))
-    if current is not None:
-        applied = current.agg(F.max("update_date")).first()[0]
-        if applied is not None:
-            loads = loads.where(F.col("landed_at") > F.lit(applied))
-        if loads.isEmpty():
-            return None
+    mark, applied = bronze_mark(spark, layout, "customers"), table.source_mark(spark)
+    if current is not None and applied == mark:
+        return None
+    loads = silver.customers_silver(_not_applied(spark, layout, "customers", applied if current is not None else None))
     updated = gold.customer_dimension(loads, current)
-    path = table.write(spark, updated)
+    path = table.write(spark, updated, source_mark=mark)
     ensure_schemas(spark, layout.gold_schema)
     register_table(spark, layout.name("gold", "dim_customers"), path, repoint=True)
     return path
@@ -293,26 +310,28 @@ def run_fact_orders(spark: SparkSession, layout: Layout) -> str | None:
         layout.gold_table("dim_customers").current_path(spark),
         layout.gold_table("dim_products").current_path(spark),
     ]
-    mark = "|".join(str(p) for p in inputs)
+    batch = bronze_mark(spark, layout, "orders")
+    mark = "|".join([*map(str, inputs), batch])
     if table.exists(spark) and table.source_mark(spark) == mark:
         return table.current_path(spark)
     current = table.read(spark)
     customers = layout.gold_table("dim_customers").read(spark)
     products = layout.gold_table("dim_products").read(spark)
-    orders = spark.read.parquet(inputs[0])
-    if current is not None:
-        applied = current.agg(F.max("landed_at")).first()[0]
-        if applied is not None:
-            orders = orders.where(F.col("landed_at") > F.lit(applied))
+    applied = (table.source_mark(spark) or "").rpartition("|")[2] if current is not None else None
+    orders = silver.orders_silver(_not_applied(spark, layout, "orders", applied))
+    assert_one_row_per_key(orders.drop("source_file"), ["order_id", "landed_at"], "order load")
     source = gold.fact_rows(gold.latest_orders(orders), customers, products)
     if current is None:
-        merged = merge_upsert(None, source, ["order_id"])
+        merged = source
     else:
         unresolved = F.col("customer_key").isNull() | F.col("product_key").isNull()
         repaired = current.where(~unresolved).unionByName(
             gold.resolve_missing_keys(current.where(unresolved), customers, products)
         )
-        merged = merge_upsert(repaired, source, ["order_id"])
+        # A version that lands late doesn't replace a newer one.
+        seen = current.select("order_id", F.col("landed_at").alias("__sl_seen"))
+        source = source.join(seen, "order_id", "left").where("__sl_seen IS NULL OR landed_at >= __sl_seen")
+        merged = merge_upsert(repaired, source.drop("__sl_seen"), ["order_id"], check_unique=False)
     path = table.write(spark, merged, source_mark=mark)
     ensure_schemas(spark, layout.gold_schema)
     register_table(spark, layout.name("gold", "fact_orders"), path, repoint=True)

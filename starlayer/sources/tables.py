@@ -44,19 +44,24 @@ def list_children(spark: SparkSession, path: str, directories: bool = True) -> l
     )
 
 
+def list_committed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write Spark has completed, sorted."""
+    return [n for n in list_children(spark, path) if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 def list_files_recursive(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
-    """Full paths of all files under ``path`` ending with ``suffix``, sorted."""
+    """Full paths of all files under ``path`` ending with ``suffix``, oldest first."""
     fs, p = _jvm_path(spark, path)
     if not fs.exists(p):
         return []
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
-        name = str(it.next().getPath().toString())
-        base = name.rsplit("/", 1)[-1]
-        if name.endswith(suffix) and not base.startswith(("_", ".")):
-            out.append(name)
-    return sorted(out)
+        status = it.next()
+        name = str(status.getPath().toString())
+        if name.endswith(suffix) and not name.rsplit("/", 1)[-1].startswith(("_", ".")):
+            out.append((int(status.getModificationTime()), name))
+    return [name for _, name in sorted(out)]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

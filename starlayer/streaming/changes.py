@@ -30,11 +30,17 @@ COMMIT_COL = "_commit_id"
 CHANGE_COLUMNS = (WRITE_OP_COL, COMMIT_COL)
 
 
-def append_changes(df: DataFrame, change_root: str, write_op: str = "append") -> str:
-    """Append ``df`` to the change table at ``change_root`` as one commit."""
+def append_changes(df: DataFrame, change_root: str, write_op: str = "append", part: str | None = None) -> str:
+    """Append ``df`` to the change table at ``change_root`` as one commit.
+
+    A named ``part`` is a folder of its own; writing it again, after a stop in the middle
+    of the first write, replaces what was left there."""
     commit = uuid.uuid4().hex
     tagged = df.withColumns({WRITE_OP_COL: F.lit(write_op), COMMIT_COL: F.lit(commit)})
-    tagged.write.mode("append").parquet(change_root)
+    if part is None:
+        tagged.write.mode("append").parquet(change_root)
+    else:
+        tagged.write.mode("overwrite").parquet(f"{change_root}/{part}")
     return commit
 
 
@@ -44,8 +50,9 @@ def stream_changes(spark: SparkSession, change_root: str, skip_change_commits: b
     With ``skip_change_commits`` only rows of ``append`` writes pass; rows that a
     job re-emitted (``overwrite``) are skipped, so consumers see each row once.
     """
-    schema = spark.read.parquet(change_root).schema
-    stream = spark.readStream.schema(schema).parquet(change_root)
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(change_root).schema
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    stream = reader.schema(schema).parquet(change_root)
     if skip_change_commits:
         stream = stream.where(F.col(WRITE_OP_COL) == "append")
     return stream.drop(*CHANGE_COLUMNS)
@@ -54,7 +61,7 @@ def stream_changes(spark: SparkSession, change_root: str, skip_change_commits: b
 def expose_stream_view(spark: SparkSession, table_path: str, view_name: str) -> DataFrame:
     """Register the appended rows of a Parquet table as a streaming temp view."""
     schema = spark.read.parquet(table_path).schema
-    stream = spark.readStream.schema(schema).parquet(table_path)
+    stream = spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(table_path)
     stream.createOrReplaceTempView(view_name)
     return stream
 
@@ -126,7 +133,8 @@ def run_scd2_stream(
     def logged() -> DataFrame | None:
         if not path_exists(spark, log_root):
             return None
-        return spark.read.parquet(log_root).select(*columns)
+        # The schema is given, as a stop in the first write leaves a folder without data.
+        return spark.read.schema(source.select(*columns).schema).parquet(log_root).select(*columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*columns).persist()

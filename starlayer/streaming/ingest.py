@@ -33,12 +33,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from starlayer.plans.silver import INGEST_BATCH_COL, RESCUE_COL
 from starlayer.sources.tables import list_files_recursive, path_exists, read_text, write_text
 
 _FILE_COL = "__sl_source_file_path"
+_ANY_AGE = "36500d"
 # Fixed schema of Spark's binaryFile source; only the path is read.
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -114,6 +115,9 @@ def conform_to_schema(df: DataFrame, kept: StructType, keep_cols: tuple[str, ...
             columns.append(F.col(field.name))
         else:
             converted = F.col(field.name).try_cast(field.dataType)
+            if isinstance(have[field.name], NumericType) and isinstance(field.dataType, NumericType):
+                # A number that would lose digits doesn't fit either.
+                converted = F.when(converted.cast(have[field.name]) == F.col(field.name), converted)
             columns.append(converted.alias(field.name))
             lost = F.col(field.name).isNotNull() & converted.isNull()
             rescued += [F.lit(field.name), F.when(lost, F.col(field.name).cast("string"))]
@@ -159,23 +163,17 @@ def _batch_writer(spark: SparkSession, paths: IngestPaths, dataset: str, run_id:
             batch = _read_conformed(spark, files, kept)
         else:
             batch = batch.withColumn(RESCUE_COL, F.lit(None).cast("string"))
-        batch = batch.persist()
-        try:
-            rows = batch.drop(_FILE_COL).withColumns({INGEST_BATCH_COL: F.lit(batch_id).cast("bigint")})
-            rows.write.mode("overwrite").parquet(f"{paths.bronze}/batch-{batch_id:09d}")
-            stats = batch.agg(
-                F.count(F.lit(1)).alias("rows_added"),
-                F.count_distinct(_FILE_COL).alias("files"),
-            ).select(
-                F.lit(dataset).alias("dataset"),
-                F.lit(run_id).alias("run_id"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "files",
-                "rows_added",
-            )
-            stats.coalesce(1).write.mode("overwrite").parquet(f"{paths.log}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        out = f"{paths.bronze}/batch-{batch_id:09d}"
+        rows = batch.drop(_FILE_COL).withColumns({INGEST_BATCH_COL: F.lit(batch_id).cast("bigint")})
+        rows.write.mode("overwrite").parquet(out)
+        # Both counts read no data columns: the rows as stored, the names of the files.
+        added = spark.read.schema(rows.schema).parquet(out).count()
+        files = batch.select(_FILE_COL).distinct().count()
+        stats = spark.createDataFrame(
+            [(dataset, run_id, batch_id, files, added)],
+            "dataset string, run_id string, batch_id long, files long, rows_added long",
+        )
+        stats.coalesce(1).write.mode("overwrite").parquet(f"{paths.log}/batch={batch_id}")
 
     return write
 
@@ -197,7 +195,12 @@ def ingest_dataset(
     schema = tracked_schema(spark, paths)
     if schema is None:
         return IngestResult(dataset, 0, 0, 0)
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    reader = (
+        spark.readStream.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        # By default, files a week older than the newest one are skipped, then forgotten.
+        .option("maxFileAge", _ANY_AGE)
+    )
     if rescue:
         max_files_per_trigger = max_files_per_trigger or 1000
     if max_files_per_trigger:
