@@ -114,13 +114,15 @@ class Forest:
 
 def valid_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, without vectors that are NULL, zero, of
-    unusual dimension or hold a NULL or non-finite component.
+    unusual dimension or hold a NULL or non-finite component. A repeated ``vec_id`` keeps
+    its smallest vector.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf))
     rows = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0))
     common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (common["n"] if common else 0))
+    rows = rows.where(F.size("embedding") == (common["n"] if common else 0))
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def nearest_neighbours(
@@ -165,7 +167,9 @@ def nearest_neighbours(
     placed, asked = _in_blocks(placed, asked, trees << forest.depth, block)
     keys = ["leaf", "part", "query_part"]
     found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInArrow(_ranker(k), _FOUND)
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+    # Every tree can find a vector once, so the best k are among the first k for each tree.
+    first = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k * trees)
+    best = found.groupBy("query_id").agg(F.slice(F.array_distinct(first), 1, k).alias("found"))
     return best.select("query_id", F.posexplode("found")).select(
         "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.away")).alias("score")
     )
