@@ -17,6 +17,7 @@ committed snapshots.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from starlayer.operators.versions import assert_one_row_per_key
 from starlayer.plans import gold, silver
 from starlayer.sources.tables import (
     SnapshotTable,
+    add_missing_columns,
     ensure_schemas,
     list_children,
     list_committed,
@@ -54,9 +56,9 @@ class Layout:
     bronze_schema: str = "bronze"
     silver_schema: str = "silver"
     gold_schema: str = "gold"
-    # Accept landed files whose schema drifts from the first file, rescuing values
-    # that do not fit into ``_rescued_data`` (slower: files are read per schema).
-    rescue_drift: bool = False
+    # Let columns that are new in landed files extend the tables. Otherwise their values
+    # go to ``_rescued_data``.
+    new_columns: bool = False
 
     def path(self, layer: str, name: str = "") -> str:
         base = f"{self.storage.rstrip('/')}/{layer}"
@@ -100,13 +102,14 @@ def run_bronze_ingest(spark: SparkSession, layout: Layout, dataset: str) -> Inge
     apply_runtime_settings(spark)
     check_dataset_name(dataset)
     result = ingest_dataset(
-        spark, dataset, layout.landing, layout.bronze, layout.state, rescue=layout.rescue_drift
+        spark, dataset, layout.landing, layout.bronze, layout.state, new_columns=layout.new_columns
     )
-    location = f"{layout.bronze}/{dataset}"
+    location, name = f"{layout.bronze}/{dataset}", layout.name("bronze", dataset)
     if path_exists(spark, location):
         ensure_schemas(spark, layout.bronze_schema)
-        register_table(spark, layout.name("bronze", dataset), location, repoint=False, recursive=True)
-        spark.catalog.refreshTable(layout.name("bronze", dataset))
+        register_table(spark, name, location, repoint=False, recursive=True)
+        add_missing_columns(spark, name, bronze_rows(spark, layout, dataset).schema)
+        spark.catalog.refreshTable(name)
     return result
 
 
@@ -123,7 +126,18 @@ def run_bronze_manifest(spark: SparkSession, layout: Layout, manifest=MANIFEST)
 
 
 def bronze_rows(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame:
-    return read_bronze(spark, layout.bronze, dataset)
+    return read_bronze(spark, layout.bronze, layout.state, dataset)
+
+
+def rescued_data_audit(spark: SparkSession, layout: Layout, manifest=MANIFEST) -> DataFrame:
+    """Per bronze dataset: its rows, and how many of them hold rescued values."""
+    counts = [
+        bronze_rows(spark, layout, dataset).agg(
+            F.lit(dataset).alias("dataset"), F.count("*").alias("rows"), F.count(silver.RESCUE_COL).alias("rescued_rows")
+        )
+        for dataset in manifest
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Silver.

@@ -15,9 +15,11 @@ the operator's retention policy.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 
@@ -65,13 +67,16 @@ def list_files_recursive(spark: SparkSession, path: str, suffix: str = ".parquet
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (created or replaced) in one call."""
+    """Write a small new text file, which appears whole or not at all."""
     fs, p = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    _, part = _jvm_path(spark, f"{path.rpartition('/')[0]}/_part-{uuid.uuid4().hex}")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, p):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -147,6 +152,14 @@ def ensure_schemas(spark: SparkSession, *schemas: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)}")
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Extend catalog table ``name`` by the columns of ``schema`` that it lacks."""
+    known = set(spark.table(name).columns)
+    for field in schema.fields:
+        if field.name not in known:
+            spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS (`{field.name}` {field.dataType.simpleString()})")
+
+
 def register_table(
     spark: SparkSession, name: str, location: str, repoint: bool = True, recursive: bool = False
 ) -> None:

@@ -1,47 +1,48 @@
 """Incremental ingest of landed Parquet files into bronze.
 
-One Structured Streaming query per dataset reads the dataset's landing folder as a
-file stream. Spark's file source remembers every file it has processed in the
-query's checkpoint, so a file is read exactly once, even if a file of the same name
-lands again. Each run processes every file available, then stops
-(``Trigger.AvailableNow``), so the job can run on a schedule.
-
-The schema is taken from the first landed file on the first run and saved next to
-the checkpoint; later runs reuse it, so a drifting file cannot silently change the
-table. Each micro-batch is written to its own ``batch-<id>`` folder with
-overwrite (rows carry the batch id in ``ingest_batch``): if a run dies after writing but before committing the batch, the restart
-replays the same files into the same folder, so nothing is duplicated or lost.
-Every row gets ``_rescued_data``; it is NULL when all values fit the kept schema
-(which is always the case for files read with that schema).
-
-A small log records, per micro-batch, how many files and rows it added.
-
-With ``rescue=True`` files need not match the kept schema. The stream then carries
-only file paths (``binaryFile`` without content); each micro-batch reads its files
-grouped by their own schema and conforms them to the kept schema: a value that does
-not convert to the kept type becomes NULL and its original text goes to
-``_rescued_data``, as does every column the kept schema lacks; missing columns are
-NULL. ``_rescued_data`` is a JSON object of column name to original text, NULL when
-nothing was rescued.
+One Structured Streaming query per dataset watches the dataset's landing folder. Spark's
+file source remembers every file it has processed in the query's checkpoint, so a file is
+read exactly once, even if a file of the same name lands again. Each run processes every
+file available, then stops (``Trigger.AvailableNow``), so the job can run on a schedule.
+
+The stream carries file names only; each micro-batch reads its files with Spark and fits
+them to the kept schema, that of the first landed file. A value that doesn't convert to the
+kept type becomes NULL and its original text goes to ``_rescued_data``, as does every value
+of a column that the kept schema lacks; missing columns are NULL. ``_rescued_data`` is a
+JSON object from column name to text, NULL when nothing was rescued. So no file stops the
+ingest by its types or columns, and nothing that landed is lost. With ``new_columns``,
+unknown columns extend the kept schema instead; rows stored earlier are NULL there.
+
+Each micro-batch is written to its own ``batch-<id>`` folder with overwrite (rows carry the
+batch id in ``ingest_batch``): if a run dies after writing but before committing the batch,
+the restart replays the same files into the same folder, so nothing is doubled or lost. A
+small log records, per micro-batch, how many files and rows it added.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, LongType, NumericType, StringType, StructField, StructType
 
 from starlayer.plans.silver import INGEST_BATCH_COL, RESCUE_COL
-from starlayer.sources.tables import list_files_recursive, path_exists, read_text, write_text
+from starlayer.sources.tables import list_children, list_files_recursive, path_exists, read_text, write_text
 
-_FILE_COL = "__sl_source_file_path"
 _ANY_AGE = "36500d"
 # Fixed schema of Spark's binaryFile source; only the path is read.
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+#: Files of one micro-batch, whose names pass through the driver.
+FILES_A_BATCH = 10_000
+#: A number as text: no exponents, separators or currencies.
+_PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_FOOTERS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,6 @@ class IngestPaths:
             state=f"{state_root.rstrip('/')}/{dataset}",
         )
 
-    @property
-    def schema_file(self) -> str:
-        return f"{self.state}/schema.json"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.state}/checkpoint"
@@ -88,89 +85,123 @@ def check_dataset_name(dataset: str) -> None:
         raise ValueError(f"invalid dataset name {dataset!r}")
 
 
+def _schema_files(spark: SparkSession, state: str) -> list[str]:
+    """Names of the saved schemas, oldest first: ``schema.json``, ``schema.v000002.json``, ..."""
+    names = list_children(spark, state, directories=False)
+    return [n for n in names if n.startswith("schema.") and n.endswith("json")]
+
+
+def kept_schema(spark: SparkSession, state: str) -> StructType | None:
+    """The schema that a dataset's bronze rows have now, or None before the first ingest."""
+    saved = _schema_files(spark, state)
+    return StructType.fromJson(json.loads(read_text(spark, f"{state}/{saved[-1]}"))) if saved else None
+
+
+def _save_schema(spark: SparkSession, state: str, schema: StructType) -> None:
+    number = len(_schema_files(spark, state)) + 1
+    name = "schema.json" if number == 1 else f"schema.v{number:06d}.json"
+    write_text(spark, f"{state}/{name}", schema.json())
+
+
 def tracked_schema(spark: SparkSession, paths: IngestPaths) -> StructType | None:
-    """The saved schema, or the first landed file's schema (saved for next time).
+    """The kept schema, or the first landed file's schema (saved for next time).
     None when nothing has landed yet."""
-    if path_exists(spark, paths.schema_file):
-        return StructType.fromJson(json.loads(read_text(spark, paths.schema_file)))
-    files = list_files_recursive(spark, paths.landing)
-    if not files:
-        return None
-    schema = spark.read.parquet(files[0]).schema
-    write_text(spark, paths.schema_file, schema.json())
-    return schema
-
-
-def conform_to_schema(df: DataFrame, kept: StructType, keep_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Columns of ``kept`` (converted with ``try_cast`` where types differ, NULL where
-    missing) plus ``_rescued_data``: JSON of the original text of values that did not
-    convert and of columns ``kept`` lacks; NULL when there are none. ``keep_cols``
-    pass through unchanged."""
-    have = {f.name: f.dataType for f in df.schema.fields if f.name not in keep_cols}
-    columns, rescued = [], []
+    kept = kept_schema(spark, paths.state)
+    if kept is None and (files := list_files_recursive(spark, paths.landing)):
+        kept = spark.read.parquet(files[0]).schema
+        _save_schema(spark, paths.state, kept)
+    return kept
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _fitted(df: DataFrame, name: str, landed: DataType, kept: DataType) -> Column:
+    """The column as ``kept`` type, NULL where a value doesn't fit."""
+    value = _column(name)
+    if isinstance(landed, StringType) and isinstance(kept, NumericType):
+        # A cast alone would take texts such as "1e3", "2d" and "NaN" too.
+        text = F.trim(value)
+        return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kept))
+    try:
+        df.select(value.try_cast(kept))
+    except AnalysisException:  # no value of this type ever fits
+        return F.lit(None).cast(kept)
+    converted = value.try_cast(kept)
+    if isinstance(landed, NumericType) and isinstance(kept, NumericType):
+        # A number that would lose digits doesn't fit either.
+        return F.when(converted.cast(landed) == value, converted)
+    return converted
+
+
+def conform_to_schema(df: DataFrame, kept: StructType) -> DataFrame:
+    """Columns of ``kept`` (converted where types differ, NULL where missing) plus
+    ``_rescued_data``: JSON of the original text of values that did not convert and of
+    columns ``kept`` lacks, by column name; NULL when there are none."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    columns, rescued = [], {n: _column(n) for n in have if n not in kept.names}
     for field in kept.fields:
-        if field.name not in have:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif have[field.name] == field.dataType:
-            columns.append(F.col(field.name))
+        landed = have.get(field.name)
+        if landed is None:
+            column = F.lit(None).cast(field.dataType)
+        elif landed == field.dataType:
+            column = _column(field.name)
         else:
-            converted = F.col(field.name).try_cast(field.dataType)
-            if isinstance(have[field.name], NumericType) and isinstance(field.dataType, NumericType):
-                # A number that would lose digits doesn't fit either.
-                converted = F.when(converted.cast(have[field.name]) == F.col(field.name), converted)
-            columns.append(converted.alias(field.name))
-            lost = F.col(field.name).isNotNull() & converted.isNull()
-            rescued += [F.lit(field.name), F.when(lost, F.col(field.name).cast("string"))]
-    kept_names = {f.name for f in kept.fields}
-    for name in have:
-        if name not in kept_names:
-            rescued += [F.lit(name), F.col(name).cast("string")]
+            column = _fitted(df, field.name, landed, field.dataType)
+            rescued[field.name] = F.when(column.isNull(), _column(field.name))
+        columns.append(column.alias(field.name))
+    rescue = F.lit(None).cast("string")
     if rescued:
-        found = F.map_filter(F.create_map(*rescued), lambda k, v: v.isNotNull())
+        entries = [part for name in sorted(rescued) for part in (F.lit(name), rescued[name].cast("string"))]
+        found = F.map_filter(F.create_map(*entries), lambda name, text: text.isNotNull())
         rescue = F.when(F.size(found) > 0, F.to_json(found))
-    else:
-        rescue = F.lit(None).cast("string")
-    return df.select(*columns, rescue.alias(RESCUE_COL), *keep_cols)
+    return df.select(*columns, rescue.alias(RESCUE_COL))
+
+
+def _read_by_schema(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """The rows of ``files``, in one DataFrame if their column types agree, otherwise in one
+    for each schema. Executors read the footers."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    try:
+        merged = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(*files)
+        return [merged]
+    except Exception as error:
+        if len(files) == 1 or "MERGE" not in str(error).upper():
+            raise
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for schema, file in zip(schemas, files, strict=True):
+        groups.setdefault(schema.json(), (schema, []))[1].append(file)
+    return [reader.schema(schema).parquet(*group) for schema, group in groups.values()]
 
 
-def _read_conformed(spark: SparkSession, files: list[str], kept: StructType) -> DataFrame:
-    """Read ``files`` grouped by their own schema and conform each group."""
-    groups: dict[str, tuple[StructType, list[str]]] = {}
-    for path in files:
-        schema = spark.read.parquet(path).schema
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    frames = [
-        conform_to_schema(
-            spark.read.schema(schema).parquet(*group).withColumn(_FILE_COL, F.col("_metadata.file_path")),
-            kept,
-            keep_cols=(_FILE_COL,),
-        )
-        for schema, group in groups.values()
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def _with_new_columns(kept: StructType, frames: list[DataFrame]) -> StructType:
+    """``kept`` and the columns of ``frames`` that it lacks, with the type met first."""
+    fields = {f.name: f for f in kept.fields}
+    for frame in frames:
+        for field in frame.schema.fields:
+            fields.setdefault(field.name, StructField(field.name, field.dataType, True))
+    return StructType(list(fields.values()))
 
 
-def _batch_writer(spark: SparkSession, paths: IngestPaths, dataset: str, run_id: str, kept: StructType | None = None):
+def _batch_writer(spark: SparkSession, paths: IngestPaths, dataset: str, run_id: str, new_columns: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if kept is not None:
-            # Rescue mode: the batch holds file paths, bounded by maxFilesPerTrigger.
-            files = [r["path"] for r in batch.select("path").collect()]
-            if not files:
-                return
-            batch = _read_conformed(spark, files, kept)
-        else:
-            batch = batch.withColumn(RESCUE_COL, F.lit(None).cast("string"))
+        files = sorted(r["path"] for r in batch.select("path").collect())
+        if not files:
+            return
+        frames, kept = _read_by_schema(spark, files), tracked_schema(spark, paths)
+        if new_columns and (wider := _with_new_columns(kept, frames)) != kept:
+            _save_schema(spark, paths.state, wider)
+            kept = wider
+        rows = reduce(DataFrame.unionByName, [conform_to_schema(frame, kept) for frame in frames])
         out = f"{paths.bronze}/batch-{batch_id:09d}"
-        rows = batch.drop(_FILE_COL).withColumns({INGEST_BATCH_COL: F.lit(batch_id).cast("bigint")})
+        rows = rows.withColumn(INGEST_BATCH_COL, F.lit(batch_id).cast("bigint"))
         rows.write.mode("overwrite").parquet(out)
-        # Both counts read no data columns: the rows as stored, the names of the files.
         added = spark.read.schema(rows.schema).parquet(out).count()
-        files = batch.select(_FILE_COL).distinct().count()
         stats = spark.createDataFrame(
-            [(dataset, run_id, batch_id, files, added)],
+            [(dataset, run_id, batch_id, len(files), added)],
             "dataset string, run_id string, batch_id long, files long, rows_added long",
         )
         stats.coalesce(1).write.mode("overwrite").parquet(f"{paths.log}/batch={batch_id}")
@@ -184,37 +215,31 @@ def ingest_dataset(
     landing_root: str,
     bronze_root: str,
     state_root: str,
-    max_files_per_trigger: int | None = None,
-    rescue: bool = False,
+    max_files_per_trigger: int = FILES_A_BATCH,
+    new_columns: bool = False,
 ) -> IngestResult:
     """Copy files of ``dataset`` not ingested before from ``landing_root/dataset`` to
     ``bronze_root/dataset``, keeping state under ``state_root/dataset``. Waits for
-    the run to finish and reports what it added. ``rescue`` accepts files whose
-    schema differs from the kept one (see the module notes)."""
+    the run to finish and reports what it added. With ``new_columns``, columns that the
+    kept schema lacks are added to it instead of being rescued."""
     paths = IngestPaths.for_dataset(dataset, landing_root, bronze_root, state_root)
-    schema = tracked_schema(spark, paths)
-    if schema is None:
+    if tracked_schema(spark, paths) is None:
         return IngestResult(dataset, 0, 0, 0)
-    reader = (
-        spark.readStream.option("recursiveFileLookup", "true")
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         # By default, files a week older than the newest one are skipped, then forgotten.
         .option("maxFileAge", _ANY_AGE)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .load(paths.landing)
+        .select("path")
     )
-    if rescue:
-        max_files_per_trigger = max_files_per_trigger or 1000
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if rescue:
-        stream = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(paths.landing).select("path")
-    else:
-        stream = reader.schema(schema).parquet(paths.landing).select(
-            "*", F.col("_metadata.file_path").alias(_FILE_COL)
-        )
     run_id = uuid.uuid4().hex
     query = (
         stream.writeStream.queryName(f"ingest_{dataset}_{run_id[:8]}")
-        .foreachBatch(_batch_writer(spark, paths, dataset, run_id, schema if rescue else None))
+        .foreachBatch(_batch_writer(spark, paths, dataset, run_id, new_columns))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -235,6 +260,10 @@ def _run_totals(spark: SparkSession, paths: IngestPaths, dataset: str, run_id: s
     return IngestResult(dataset, int(row["f"] or 0), int(row["r"] or 0), int(row["b"] or 0))
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, dataset: str) -> DataFrame:
-    """All ingested rows of a dataset (with its ``ingest_batch`` column)."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{bronze_root.rstrip('/')}/{dataset}")
+def read_bronze(spark: SparkSession, bronze_root: str, state_root: str, dataset: str) -> DataFrame:
+    """All ingested rows of a dataset in its kept schema, with the columns
+    ``_rescued_data`` and ``ingest_batch``."""
+    kept = kept_schema(spark, f"{state_root.rstrip('/')}/{dataset}")
+    stored = StructType([*kept.fields, StructField(RESCUE_COL, StringType()), StructField(INGEST_BATCH_COL, LongType())])
+    folder = f"{bronze_root.rstrip('/')}/{dataset}"
+    return spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(folder)

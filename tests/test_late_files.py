@@ -97,7 +97,7 @@ def test_late_and_old_files_are_applied_once(spark, scratch):
     assert sorted(customers) == [1, 2, 3, 4]
     assert sorted(r.customer_key for r in customers.values()) == [1, 2, 3, 4]
     assert (customers[1].create_date < customers[1].update_date) and customers[1].full_name == "A c1"
-    assert P.read_bronze(spark, layout.bronze, "orders").count() == 6
+    assert P.bronze_rows(spark, layout, "orders").count() == 6
 
 
 def test_conflicting_order_rows_are_refused(spark, scratch):
