@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starlayer.config import apply_runtime_settings
 from starlayer.operators.merge import merge_upsert
 from starlayer.operators.versions import assert_one_row_per_key
-from starlayer.plans import gold, silver
+from starlayer.plans import gold, reports, silver
 from starlayer.sources.tables import (
     SnapshotTable,
     add_missing_columns,
@@ -357,6 +357,26 @@ def fact_orders_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return layout.gold_table("fact_orders").read(spark).select(*gold.FACT_COLUMNS)
 
 
+# Stored reports.
+
+REPORTS = {"sales_report": reports.sales_rows, "star_schema_report": reports.star_schema_report}
+
+
+def run_report(spark: SparkSession, layout: Layout, name: str) -> str:
+    """Store a report of ``REPORTS`` as a gold table, made from the stored gold tables, and
+    register it. It is kept as it is while the tables that it reads haven't changed."""
+    table = layout.gold_table(name)
+    sources = [layout.gold_table(t) for t in ("fact_orders", "dim_products", "dim_customers")]
+    if name == "sales_report":
+        sources.append(layout.silver_table("regions"))
+    mark = "|".join(str(source.current_path(spark)) for source in sources)
+    path = table.current_path(spark)
+    if path is None or table.source_mark(spark) != mark:
+        path = table.write(spark, REPORTS[name](*[source.read(spark) for source in sources]), source_mark=mark)
+    register_table(spark, layout.name("gold", name), path, repoint=True)
+    return path
+
+
 def medallion_refresh(spark: SparkSession, layout: Layout, manifest=MANIFEST) -> DataFrame:
     """Run every step in order and report the gold tables' row counts."""
     apply_runtime_settings(spark)

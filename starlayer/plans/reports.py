@@ -46,6 +46,18 @@ def star_schema_report(fact: DataFrame, products: DataFrame, customers: DataFram
     )
 
 
+def sales_rows(fact: DataFrame, products: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """One wide row per order of the fact, with the attributes of its customer, the
+    customer's region and the current version of its product. An unknown key leaves its
+    columns NULL."""
+    names = _distinct_regions(regions)
+    buyers = customers.join(names, "region_id", "left").select("customer_key", "segment", "email_domain", "region_name")
+    items = current_versions(products).select(F.col("product_id").alias("product_key"), "product_name", "brand", "category")
+    wide = fact.join(buyers, "customer_key", "left").join(items, "product_key", "left")
+    orders = ["order_id", "order_date", "year", "total_amount", "coupon_code"]
+    return wide.select(*orders, *buyers.columns[1:], *items.columns[1:])
+
+
 def customer_order_summary(fact: DataFrame) -> DataFrame:
     """Per known customer: orders, exact revenue, first and last order date."""
     return (
