@@ -3,12 +3,9 @@
 ``Window.partitionBy(year).orderBy(amount)`` sends every row of a year to one task.
 With a handful of years, a few tasks sort the whole table. The operators here use
 Spark's range partitioning instead: rows are spread over many partitions by the
-full sort key, each partition numbers its own rows, and a small per-partition
-summary turns local numbers into global ones. No group is ever gathered in one task.
-
-Ties are resolved on pre-aggregated data: ``rank`` and ``dense_rank`` depend only on
-the distinct (group, order value) pairs and their counts, so those are computed on
-that much smaller table (bounded by the number of distinct values) and joined back.
+full sort key, each partition numbers its own rows, and a small summary of the
+partitions turns local numbers into global ones. No group is ever gathered in one
+task, and neither are the rows that share one frequent value.
 """
 
 from __future__ import annotations
@@ -24,9 +21,7 @@ _RID = "__sl_rk_rid"
 _PID = "__sl_rk_pid"
 _FIRST = "__sl_rk_first"
 _COUNT = "__sl_rk_count"
-_WEIGHT = "__sl_rk_weight"
 _BEFORE = "__sl_rk_before"
-_LOCAL = "__sl_rk_local"
 
 # monotonically_increasing_id keeps the partition index in the upper 31 bits and the
 # record number within the partition in the lower 33 bits.
@@ -37,10 +32,36 @@ def _sort_key(name: str, descending: bool) -> Column:
     return F.desc_nulls_last(name) if descending else F.asc_nulls_last(name)
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_numbered(
+    df: DataFrame, group_cols: Sequence[str], order_keys: Sequence[Column], num_partitions: int | None
+) -> DataFrame:
+    """Cut ``df`` into ranges of (groups, order keys) and number the sorted rows of each.
+
+    Range bounds come from a sample, so the numbered rows are stored once: the summary
+    and the final numbering must see the same cut.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [F.asc_nulls_first(c) for c in group_cols] + list(order_keys)
+    return stable(
+        df.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .withColumn(_RID, F.monotonically_increasing_id())
+        .withColumn(_PID, F.shiftright(F.col(_RID), _PARTITION_SHIFT))
+    )
+
+
+def _earlier(group_cols: Sequence[str]):
+    """Window over the partitions that hold earlier rows of the same group."""
+    return Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on equal partition and equal ``cols``, where NULL equals NULL."""
+    renamed = right.withColumnsRenamed({c: f"__sl_rk_r{c}" for c in [_PID, *cols]})
+    cond = F.col(_PID) == F.col(f"__sl_rk_r{_PID}")
+    for c in cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_r{c}"))
+    return left.join(renamed, cond).drop(*[f"__sl_rk_r{c}" for c in [_PID, *cols]])
 
 
 def with_group_prefix(
@@ -48,69 +69,77 @@ def with_group_prefix(
     group_cols: Sequence[str],
     order_keys: Sequence[Column],
     out_col: str,
-    weight_col: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the number of rows (or the sum of ``weight_col``) that come
-    strictly before each row within its group, in the order ``order_keys``.
+    """Add ``out_col``: the number of rows that come before each row within its group,
+    in the order ``order_keys``.
 
     Rows with equal sort keys are numbered in an arbitrary but consistent order, so the
     keys should make rows unique unless such rows are interchangeable. Group columns
     may be NULL; NULL is a group of its own.
-
-    Range bounds come from a sample, so the numbered rows are checkpointed once and
-    both the per-partition summary and the final numbering read that copy.
     """
     group_cols = list(group_cols)
-    n = _num_partitions(df, num_partitions)
-    full_order = [F.asc_nulls_first(c) for c in group_cols] + list(order_keys)
-    # Numbered once and stored: the summary and the rows below must see the same cut.
-    ranged = stable(
-        df.repartitionByRange(n, *full_order)
-        .sortWithinPartitions(*full_order)
-        .withColumn(_RID, F.monotonically_increasing_id())
-        .withColumn(_PID, F.shiftright(F.col(_RID), _PARTITION_SHIFT))
+    rows = _range_numbered(df, group_cols, order_keys, num_partitions)
+    # One row per partition and group: at most partitions + groups rows.
+    slices = rows.groupBy(_PID, *group_cols).agg(F.min(_RID).alias(_FIRST), F.count("*").alias(_COUNT))
+    slices = slices.withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(_earlier(group_cols)), F.lit(0)))
+    numbered = _match(rows, slices.drop(_COUNT), group_cols)
+    return numbered.withColumn(out_col, F.col(_BEFORE) + F.col(_RID) - F.col(_FIRST)).drop(_RID, _PID, _FIRST, _BEFORE)
+
+
+def _place_values(values: DataFrame, group_cols: list[str], order_by: list[str]) -> DataFrame:
+    """Place the distinct ``values`` of each partition in their whole group.
+
+    Adds ``__sl_rk_start`` (rows of the group before the first row with the value),
+    ``__sl_rk_dense`` (its position among the group's distinct values) and
+    ``__sl_rk_shift`` (what turns a row id into a row number).
+
+    A frequent value can fill the end of one partition, several whole ones and the start
+    of another. All of them take the start of the first and count it once.
+    """
+    local = Window.partitionBy(_PID, *group_cols).orderBy(_FIRST)
+    values = values.withColumn("nth", F.row_number().over(local))
+    value = F.struct(*order_by)
+    slices = values.groupBy(_PID, *group_cols).agg(
+        F.min(_FIRST).alias("slice_first"),
+        F.sum(_COUNT).alias(_COUNT),
+        F.count("*").alias("distinct_values"),
+        F.min_by(value, _FIRST).alias("head"),
+        F.max_by(value, _FIRST).alias("tail"),
+        F.max(_FIRST).alias("tail_first"),
     )
-    if weight_col is None:
-        weight = F.lit(1).cast("bigint")
-        local_before = F.col(_RID) - F.col(_FIRST)
-    else:
-        weight = F.col(weight_col).cast("bigint")
-        # Running sum within one partition's slice of a group: bounded by the
-        # partition size, so this window never holds a whole group.
-        w_local = (
-            Window.partitionBy(_PID, *group_cols)
-            .orderBy(_RID)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        ranged = ranged.withColumn(_LOCAL, F.coalesce(F.sum(weight).over(w_local), F.lit(0)))
-        local_before = F.col(_LOCAL)
-
-    stats = ranged.groupBy(_PID, *group_cols).agg(
-        F.min(_RID).alias(_FIRST), F.sum(weight).alias(_COUNT)
+    earlier = _earlier(group_cols)
+    previous_tail = F.lag("tail").over(Window.partitionBy(*group_cols).orderBy(_PID))
+    slices = slices.withColumns(
+        {_BEFORE: F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)), "continued": F.col("head").eqNullSafe(previous_tail)}
     )
-    # One row per (partition, group); with contiguous ranges this is at most
-    # partitions + groups rows, so the running sum below is over a small table.
-    w_parts = (
-        Window.partitionBy(*group_cols)
-        .orderBy(_PID)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ) if group_cols else Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(w_parts), F.lit(0)))
-    stats = stats.select(
-        F.col(_PID).alias("__sl_rk_spid"),
-        *[F.col(c).alias(f"__sl_rk_g_{c}") for c in group_cols],
-        _FIRST,
-        _BEFORE,
+    # Where the last value of a partition starts, unless it started in an earlier one.
+    tail_start = F.when(
+        ~(F.col("continued") & (F.col("distinct_values") == 1)),
+        F.col(_BEFORE) + F.col("tail_first") - F.col("slice_first"),
+    )
+    slices = slices.withColumn("tail_start", tail_start).withColumns(
+        {
+            "head_start": F.when(F.col("continued"), F.last("tail_start", ignorenulls=True).over(earlier)).otherwise(F.col(_BEFORE)),
+            "values_before": F.coalesce(
+                F.sum(F.col("distinct_values") - F.col("continued").cast("int")).over(earlier), F.lit(0)
+            )
+            - F.col("continued").cast("int"),
+        }
+    )
+    shift = F.col(_BEFORE) - F.col("slice_first")
+    placed = _match(
+        values, slices.select(_PID, *group_cols, "continued", "head_start", "values_before", shift.alias("__sl_rk_shift")), group_cols
+    )
+    start = F.when(F.col("nth") == 1, F.col("head_start")).otherwise(F.col("__sl_rk_shift") + F.col(_FIRST))
+    return placed.select(
+        _PID,
+        *group_cols,
+        *order_by,
+        start.alias("__sl_rk_start"),
+        (F.col("values_before") + F.col("nth")).alias("__sl_rk_dense"),
+        "__sl_rk_shift",
     )
-
-    cond = F.col(_PID) == F.col("__sl_rk_spid")
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_g_{c}"))
-    joined = ranged.join(stats, cond, "inner")
-    out = joined.withColumn(out_col, (F.col(_BEFORE) + local_before).cast("bigint"))
-    drop = [_RID, _PID, "__sl_rk_spid", _FIRST, _BEFORE, _LOCAL, *[f"__sl_rk_g_{c}" for c in group_cols]]
-    return out.drop(*drop)
 
 
 def add_rankings(
@@ -128,41 +157,24 @@ def add_rankings(
 
     Rows are ordered by ``order_by`` (descending by default, NULLs last). Dense rank
     and rank depend only on those values; the row number also orders by the
-    ``tie_breakers`` (ascending), which should make positions unique. Any of the
-    three output columns may be left out by passing ``None``. All input columns pass
-    through unchanged; the result has one row per input row.
+    ``tie_breakers`` (ascending), which should make positions unique. They also spread
+    the rows of a frequent value over several partitions. Any of the three output
+    columns may be left out by passing ``None``. All input columns pass through
+    unchanged; the result has one row per input row.
     """
-    partition_by, order_by = list(partition_by), list(order_by)
-    keys = [_sort_key(c, descending) for c in order_by]
-    out = df
-    if row_number_col:
-        tie_keys = [F.asc_nulls_last(c) for c in tie_breakers]
-        out = with_group_prefix(out, partition_by, keys + tie_keys, row_number_col, num_partitions=num_partitions)
-        out = out.withColumn(row_number_col, (F.col(row_number_col) + 1).cast("int"))
-
-    if dense_rank_col or rank_col:
-        # Ranks depend only on the distinct (group, value) pairs and their counts, a
-        # table bounded by the number of distinct values, not by rows; windows over
-        # it are cheap even for a group holding most rows.
-        tie_cols = partition_by + order_by
-        counts = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias(_WEIGHT))
-        w = Window.partitionBy(*partition_by).orderBy(*keys)
-        rank_cols = []
-        if dense_rank_col:
-            counts = counts.withColumn(dense_rank_col, F.dense_rank().over(w).cast("int"))
-            rank_cols.append(dense_rank_col)
-        if rank_col:
-            before = w.rowsBetween(Window.unboundedPreceding, -1)
-            counts = counts.withColumn(
-                rank_col, (F.coalesce(F.sum(_WEIGHT).over(before), F.lit(0)) + 1).cast("int")
-            )
-            rank_cols.append(rank_col)
-        renamed = counts.select(*[F.col(c).alias(f"__sl_rk_t_{c}") for c in tie_cols], *rank_cols)
-        cond = F.lit(True)
-        for c in tie_cols:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_t_{c}"))
-        out = out.join(renamed, cond, "inner").drop(*[f"__sl_rk_t_{c}" for c in tie_cols])
-    return out
+    group_cols, order_by = list(partition_by), list(order_by)
+    keys = [_sort_key(c, descending) for c in order_by] + [F.asc_nulls_last(c) for c in tie_breakers]
+    rows = _range_numbered(df, group_cols, keys, num_partitions)
+    values = rows.groupBy(_PID, *group_cols, *order_by).agg(F.min(_RID).alias(_FIRST), F.count("*").alias(_COUNT))
+    # The partition is part of the join key, so no key has more rows than one partition.
+    ranked = _match(rows, _place_values(values, group_cols, order_by), group_cols + order_by)
+    ranks = {
+        dense_rank_col: F.col("__sl_rk_dense"),
+        rank_col: F.col("__sl_rk_start") + 1,
+        row_number_col: F.col(_RID) + F.col("__sl_rk_shift") + 1,
+    }
+    added = {name: rank.cast("int") for name, rank in ranks.items() if name}
+    return ranked.withColumns(added).drop(_RID, _PID, "__sl_rk_start", "__sl_rk_dense", "__sl_rk_shift")
 
 
 def top_with_ties(
@@ -176,27 +188,8 @@ def top_with_ties(
     """Rows whose rank (one plus the number of rows of the group strictly before them)
     is at most ``k``; ties at the boundary are all kept.
 
-    Only the ``k`` largest distinct values of a group can have a rank of at most
-    ``k``. Those are found on the distinct (group, value) counts with a dense rank
-    filter, which Spark evaluates as a per-partition group limit before the shuffle;
-    the winning values (at most ``k`` per group) are joined back, so rows never move
-    to a per-group task.
+    Spark applies the limit within each input partition before the shuffle, so only
+    rows that can still win are moved.
     """
-    partition_by, order_by = list(partition_by), list(order_by)
-    keys = [_sort_key(c, descending) for c in order_by]
-    tie_cols = partition_by + order_by
-    counts = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    w = Window.partitionBy(*partition_by).orderBy(*keys) if partition_by else Window.orderBy(*keys)
-    candidates = counts.withColumn("__sl_rk_dense", F.dense_rank().over(w)).where(F.col("__sl_rk_dense") <= k)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    winners = (
-        candidates.withColumn(rank_col, (F.coalesce(F.sum(_WEIGHT).over(before), F.lit(0)) + 1).cast("int"))
-        .where(F.col(rank_col) <= k)
-        .select(*[F.col(c).alias(f"__sl_rk_t_{c}") for c in tie_cols], rank_col)
-    )
-    cond = F.lit(True)
-    for c in tie_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__sl_rk_t_{c}"))
-    # At most k values per group win, so this side is small; the planner broadcasts
-    # it when its measured size allows.
-    return df.join(winners, cond, "inner").drop(*[f"__sl_rk_t_{c}" for c in tie_cols])
+    w = Window.partitionBy(*partition_by).orderBy(*[_sort_key(c, descending) for c in order_by])
+    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)

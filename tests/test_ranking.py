@@ -45,6 +45,24 @@ def test_matches_window_functions(spark):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_value_over_several_partitions(spark):
+    """One price holds nearly all rows, so it fills whole partitions and parts of others."""
+    rows = [(i, 2021, 19.99 if i % 50 else float(i % 7)) for i in range(2000)] + [(-1, 2022, 19.99), (-2, 2022, None)]
+    df = spark.createDataFrame(rows, "order_id long, year int, total_amount double")
+    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("total_amount"))
+    expected = df.withColumns({"flag": F.dense_rank().over(w), "rank_flag": F.rank().over(w)})
+    for parts in (1, 7, 16):
+        out = add_rankings(df, ["year"], ["total_amount"], tie_breakers=["order_id"], row_number_col=None, num_partitions=parts)
+        assert out.count() == len(rows)
+        assert out.exceptAll(expected).isEmpty()
+
+
+def test_top_rows_are_cut_before_the_shuffle(spark):
+    df = spark.range(100).selectExpr("id", "id % 3 AS g")
+    plan = top_with_ties(df, ["g"], ["id"], 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and plan.count("Range (") == 1
+
+
 def test_top_with_ties_keeps_boundary_ties(spark):
     df = spark.createDataFrame(
         [(1, 2020, 10.0), (2, 2020, 9.0), (3, 2020, 9.0), (4, 2020, 9.0), (5, 2020, 8.0), (6, 2021, None)],
