@@ -24,12 +24,17 @@ def lookup_key(
 
     A left join on one column: every fact row stays, with NULL when the natural key is
     NULL or unknown. The dimension must hold each natural key at most once.
+
+    Rows without a natural key can't match. A second join key spreads them over the
+    partitions, which would otherwise all meet in one.
     """
     dim = dimension.select(
-        F.col(dim_natural_col).alias("__sl_nat"), F.col(dim_key_col).alias(out_col)
+        F.col(dim_natural_col).alias("__sl_nat"), F.col(dim_key_col).alias(out_col), F.lit(0).alias("__sl_zero")
     )
-    joined = facts.join(dim, facts[natural_col] == dim["__sl_nat"], "left")
-    return joined.drop("__sl_nat")
+    spread = F.when(F.col(natural_col).isNull(), F.hash(*facts.columns)).otherwise(0)
+    spread_facts = facts.withColumn("__sl_spread", spread)
+    same = (F.col(natural_col) == F.col("__sl_nat")) & (F.col("__sl_spread") == F.col("__sl_zero"))
+    return spread_facts.join(dim, same, "left").drop("__sl_nat", "__sl_spread", "__sl_zero")
 
 
 def as_of_join(

@@ -83,18 +83,22 @@ def latest_orders(silver_orders: DataFrame) -> DataFrame:
     return latest_per_key(silver_orders, ["order_id"], "landed_at")
 
 
-def fact_rows(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_rows(orders: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """Swap natural keys of ``orders`` (one row per order) for dimension keys.
 
     ``customer_key`` comes from the customer dimension (NULL when the buyer is NULL or
     unknown, -1 included). ``product_key`` is the product id when the product
     dimension has a current version for it, else NULL; only current versions are
-    looked up, so older versions never duplicate an order.
+    looked up, so older versions never duplicate an order. The key of a dimension that
+    isn't given is left out.
     """
-    with_customer = lookup_key(orders, customers, "customer_id", "customer_id", "customer_key", "customer_key")
-    current_ids = current_versions(products).select("product_id")
-    with_product = lookup_key(with_customer, current_ids, "product_id", "product_id", "product_id", "product_key")
-    return with_product.select(*FACT_COLUMNS, *FACT_LINEAGE_COLUMNS)
+    fact = orders
+    if customers is not None:
+        fact = lookup_key(fact, customers, "customer_id", "customer_id", "customer_key", "customer_key")
+    if products is not None:
+        current_ids = current_versions(products).select("product_id")
+        fact = lookup_key(fact, current_ids, "product_id", "product_id", "product_id", "product_key")
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns], *FACT_LINEAGE_COLUMNS)
 
 
 def resolve_missing_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ stateful jobs that store and merge these tables live in ``starlayer.plans.pipeli
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.config import apply_runtime_settings
@@ -54,16 +52,6 @@ def silver_regions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions_silver(read_landing(_session(spark), tables_dir, "regions"))
 
 
-@dataclass
-class Star:
-    """The star schema derived in one pass from landed tables."""
-
-    customers: DataFrame
-    products: DataFrame
-    fact: DataFrame
-    regions: DataFrame
-
-
 def customers_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension after every landed load. The landed tables promise one
     row per customer and load, so this read-only derivation skips the load check
@@ -77,11 +65,12 @@ def products_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_dimension(product_stage(silver_products_of(spark, tables_dir)), validate=False)
 
 
-def star_of(spark: SparkSession, tables_dir: str) -> Star:
-    customers = customers_of(spark, tables_dir)
-    products = products_of(spark, tables_dir)
-    fact = fact_rows(latest_orders(silver_orders_of(spark, tables_dir)), customers, products)
-    return Star(customers, products, fact, silver_regions_of(spark, tables_dir))
+def fact_of(
+    spark: SparkSession, tables_dir: str, customers: DataFrame | None = None, products: DataFrame | None = None
+) -> DataFrame:
+    """The order fact with the keys of the given dimensions; a report builds only those
+    that it reads."""
+    return fact_rows(latest_orders(silver_orders_of(spark, tables_dir)), customers, products)
 
 
 # Landing audits.
@@ -172,26 +161,27 @@ def top_orders_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star-schema analytics.
 
 def star_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.star_schema_report(s.fact, s.products, s.customers)
+    customers = customers_of(spark, tables_dir)
+    products = products_of(spark, tables_dir)
+    return reports.star_schema_report(fact_of(spark, tables_dir, customers, products), products, customers)
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_order_summary(star_of(spark, tables_dir).fact)
+    return reports.customer_order_summary(fact_of(spark, tables_dir, customers_of(spark, tables_dir)))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.top_customers_by_revenue(s.fact, s.customers, 10)
+    customers = customers_of(spark, tables_dir)
+    return reports.top_customers_by_revenue(fact_of(spark, tables_dir, customers), customers, 10)
 
 
 def monthly_order_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_order_trend(star_of(spark, tables_dir).fact)
+    return reports.monthly_order_trend(fact_of(spark, tables_dir, customers_of(spark, tables_dir)))
 
 
 def revenue_by_year_brand_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.revenue_by_year_brand_rollup(s.fact, s.products)
+    products = products_of(spark, tables_dir)
+    return reports.revenue_by_year_brand_rollup(fact_of(spark, tables_dir, products=products), products)
 
 
 def brand_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +189,8 @@ def brand_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.revenue_by_region(s.fact, s.customers, s.regions)
+    customers = customers_of(spark, tables_dir)
+    return reports.revenue_by_region(fact_of(spark, tables_dir, customers), customers, silver_regions_of(spark, tables_dir))
 
 
 def customers_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,16 +198,16 @@ def customers_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coupon_usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.coupon_usage_by_year(star_of(spark, tables_dir).fact)
+    return reports.coupon_usage_by_year(fact_of(spark, tables_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_cohort_retention(star_of(spark, tables_dir).fact)
+    return reports.customer_cohort_retention(fact_of(spark, tables_dir, customers_of(spark, tables_dir)))
 
 
 def top_products_per_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.top_products_per_brand(s.fact, s.products, 3)
+    products = products_of(spark, tables_dir)
+    return reports.top_products_per_brand(fact_of(spark, tables_dir, products=products), products, 3)
 
 
 def products_as_of(spark: SparkSession, tables_dir: str, as_of: str = CATALOGUE_AS_OF) -> DataFrame:
@@ -229,19 +219,21 @@ def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.fact_orders_point_in_time(s.fact, s.products)
+    products = products_of(spark, tables_dir)
+    return reports.fact_orders_point_in_time(fact_of(spark, tables_dir, products=products), products)
 
 
 def orphan_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.orphan_order_keys(star_of(spark, tables_dir).fact)
+    customers = customers_of(spark, tables_dir)
+    products = products_of(spark, tables_dir)
+    return reports.orphan_order_keys(fact_of(spark, tables_dir, customers, products))
 
 
 def revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.revenue_by_segment(s.fact, s.customers)
+    customers = customers_of(spark, tables_dir)
+    return reports.revenue_by_segment(fact_of(spark, tables_dir, customers), customers)
 
 
 def category_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_of(spark, tables_dir)
-    return reports.category_revenue_by_year(s.fact, s.products)
+    products = products_of(spark, tables_dir)
+    return reports.category_revenue_by_year(fact_of(spark, tables_dir, products=products), products)

@@ -177,15 +177,15 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         .distinct()
     )
     cohorts = active.groupBy("customer_key").agg(F.min("order_year").alias("cohort_year"))
-    sizes = cohorts.groupBy(F.col("cohort_year").alias("__sl_cy")).agg(F.count(F.lit(1)).alias("cohort_size"))
     per_year = (
         active.join(cohorts, "customer_key")
         .groupBy("cohort_year", "order_year")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return per_year.join(sizes, per_year["cohort_year"] == sizes["__sl_cy"]).select(
-        "cohort_year", "order_year", "cohort_size", "active_customers"
-    )
+    # A cohort is everyone who is active in its own year.
+    own_year = F.when(F.col("order_year") == F.col("cohort_year"), F.col("active_customers"))
+    size = F.max(own_year).over(Window.partitionBy("cohort_year"))
+    return per_year.select("cohort_year", "order_year", size.alias("cohort_size"), "active_customers")
 
 
 def top_products_per_brand(fact: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
