@@ -4,13 +4,12 @@ with ``DataFrame.transform``; none collects data rows to the driver."""
 from starlayer.operators.keys import assign_consecutive_keys, with_unique_row_id
 from starlayer.operators.lookup import as_of_join, lookup_key
 from starlayer.operators.merge import assert_unique_keys, merge_upsert
-from starlayer.operators.quality import keep_passing, keep_passing_observed, violation_counts
+from starlayer.operators.quality import keep_passing, violation_counts
 from starlayer.operators.ranking import add_rankings, top_with_ties, with_group_prefix
 from starlayer.operators.scd import current_versions, scd1_apply_loads, scd2_history, versions_as_of
 from starlayer.operators.versions import (
     assert_one_row_per_key,
     classify_changes,
-    first_seen,
     latest_per_key,
 )
 
@@ -22,9 +21,7 @@ __all__ = [
     "assign_consecutive_keys",
     "classify_changes",
     "current_versions",
-    "first_seen",
     "keep_passing",
-    "keep_passing_observed",
     "latest_per_key",
     "lookup_key",
     "merge_upsert",

@@ -35,22 +35,12 @@ def keep_passing(df: DataFrame, rules: Rules) -> DataFrame:
 
 
 def failure_metrics(rules: Rules) -> list[Column]:
-    """Aggregate columns counting failures per rule and overall, for ``observe``."""
+    """Aggregate columns counting failures per rule and overall."""
     metrics = [F.count_if(~rule_passes(p)).alias(name) for name, p in rules.items()]
     metrics.append(F.count_if(~all_rules_pass(rules)).alias(ALL_RULES))
-    metrics.append(F.count(F.lit(1)).alias("rows"))
     return metrics
 
 
-def keep_passing_observed(df: DataFrame, rules: Rules, observation_name: str) -> DataFrame:
-    """``keep_passing`` that also records per-rule failure counts as named metrics.
-
-    On a stream the counts appear in each progress report under
-    ``observedMetrics[observation_name]``; on a batch use an ``Observation``.
-    """
-    return keep_passing(df.observe(observation_name, *failure_metrics(rules)), rules)
-
-
 def violation_counts(df: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule (rule, predicate, failed_rows) plus an ``all`` row counting
     rows failing at least one rule. A single aggregation pass over ``df``."""

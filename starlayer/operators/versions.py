@@ -29,11 +29,6 @@ def latest_per_key(df: DataFrame, key_cols: Sequence[str], version_col: str) ->
     return picked.select(*key_cols, "__sl_latest.*").select(*df.columns)
 
 
-def first_seen(df: DataFrame, key_cols: Sequence[str], version_col: str, out_col: str) -> DataFrame:
-    """Least ``version_col`` per key, as ``key_cols + [out_col]``."""
-    return df.groupBy(*key_cols).agg(F.min(version_col).alias(out_col))
-
-
 def assert_one_row_per_key(df: DataFrame, key_cols: Sequence[str], what: str) -> None:
     """Raise ``ValueError`` when two different rows share a key.
 

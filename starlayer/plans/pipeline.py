@@ -86,6 +86,10 @@ class Layout:
     def product_stage(self) -> str:
         return self.path("gold", "products_stage")
 
+    @property
+    def product_rule_failures(self) -> str:
+        return self.path("gold", "product_rule_failures")
+
     def name(self, layer: str, table: str) -> str:
         schema = {"bronze": self.bronze_schema, "silver": self.silver_schema, "gold": self.gold_schema}[layer]
         return f"{schema}.{table}"
@@ -257,23 +261,24 @@ def register_layer_tables(spark: SparkSession, layout: Layout, datasets=MANIFEST
 PRODUCT_STAGE_VIEW = "dim_products_view"
 
 
-def run_product_stage(spark: SparkSession, layout: Layout):
-    """Stream new product changes through the quality rules into the stage table and
-    expose the stage as a streaming view for the dimension."""
+def run_product_stage(spark: SparkSession, layout: Layout) -> None:
+    """Stream new product changes through the quality rules into the stage table, from
+    which the dimension streams them. A second table keeps the failures per rule and batch."""
     if not list_committed(spark, layout.product_changes):
-        return None
-    result = run_rules_stage(
+        return
+    run_rules_stage(
         stream_changes(spark, layout.product_changes).drop(silver.INGEST_BATCH_COL),
         gold.PRODUCT_RULES,
         layout.product_stage,
+        layout.product_rule_failures,
         f"{layout.state}/products_stage",
         name="products_stage",
     )
     ensure_schemas(spark, layout.gold_schema)
-    if path_exists(spark, layout.product_stage):
-        register_table(spark, layout.name("gold", "products_stage"), layout.product_stage, repoint=False)
-        spark.catalog.refreshTable(layout.name("gold", "products_stage"))
-    return result
+    for table, path in (("products_stage", layout.product_stage), ("product_rule_failures", layout.product_rule_failures)):
+        if path_exists(spark, path):
+            register_table(spark, layout.name("gold", table), path, repoint=False, recursive=True)
+            spark.catalog.refreshTable(layout.name("gold", table))
 
 
 def run_dim_products(spark: SparkSession, layout: Layout) -> None:

@@ -5,7 +5,7 @@
   emitted before, for example on a full rebuild) and a commit id. Readers stream
   its new files; skipping non-append writes passes on new rows only.
 * ``run_rules_stage`` streams such rows through named quality rules into an
-  append-only stage table, counting failures per rule.
+  append-only stage table, and stores the failures per rule and micro-batch.
 * ``run_scd2_stream`` folds a stream of changes into a type-2 dimension. Each
   micro-batch is appended to the dimension's own change log, and the history of
   the keys it touches is rebuilt from the whole log, so late, replayed or
@@ -16,12 +16,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.operators.quality import ALL_RULES, Rules, keep_passing_observed
+from starlayer.operators.quality import Rules, keep_passing, violation_counts
 from starlayer.operators.scd import scd2_history
 from starlayer.sources.tables import SnapshotTable, path_exists
 
@@ -60,52 +59,48 @@ def stream_changes(spark: SparkSession, change_root: str, skip_change_commits: b
 
 def expose_stream_view(spark: SparkSession, table_path: str, view_name: str) -> DataFrame:
     """Register the appended rows of a Parquet table as a streaming temp view."""
-    schema = spark.read.parquet(table_path).schema
-    stream = spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(table_path)
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(table_path).schema
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    stream = reader.schema(schema).parquet(table_path)
     stream.createOrReplaceTempView(view_name)
     return stream
 
 
-@dataclass(frozen=True)
-class StageResult:
-    rows_in: int
-    rows_kept: int
-    failures: dict
-
-
 def run_rules_stage(
     source: DataFrame,
     rules: Rules,
     stage_path: str,
+    counts_path: str,
     checkpoint: str,
     name: str = "rules_stage",
-) -> StageResult:
-    """Append rows of the ``source`` stream passing every rule to ``stage_path``.
+) -> None:
+    """Append the rows of the ``source`` stream that pass every rule to ``stage_path``, and
+    how many rows failed each rule to ``counts_path``.
 
-    Progress is checkpointed, so a restarted stream adds no row twice. Runs until
-    all available input is consumed. Failure counts per rule come from the stream's
-    observed metrics.
+    Runs until all available input is consumed. Each micro-batch has a folder of its own in
+    both tables. A batch that is tried again after a stop keeps what was completed and
+    replaces what was half-written, so a restarted stream adds and counts no row twice.
     """
-    observation = f"{name}_quality"
-    kept = keep_passing_observed(source, rules, observation)
+    spark = source.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch-{batch_id:09d}"
+        outputs = {
+            counts_path: violation_counts(batch, rules).select(F.lit(batch_id).alias("batch"), "rule", "failed_rows"),
+            stage_path: keep_passing(batch, rules),
+        }
+        for path, rows in outputs.items():
+            if not path_exists(spark, f"{path}/{part}/_SUCCESS"):
+                rows.write.mode("overwrite").parquet(f"{path}/{part}")
+
     query = (
-        kept.writeStream.format("parquet")
-        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-        .option("path", stage_path)
+        source.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    totals = {rule: 0 for rule in [*rules, ALL_RULES, "rows"]}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(observation)
-        if metrics is None:
-            continue
-        for rule in totals:
-            totals[rule] += int(metrics[rule] or 0)
-    rows_in = totals.pop("rows")
-    return StageResult(rows_in=rows_in, rows_kept=rows_in - totals[ALL_RULES], failures=totals)
 
 
 def run_scd2_stream(

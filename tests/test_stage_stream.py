@@ -10,21 +10,22 @@ SCHEMA = "product_id long, product_name string"
 
 
 def test_stage_counts_and_restart(spark, scratch):
-    changes, stage, checkpoint = f"{scratch}/changes", f"{scratch}/stage", f"{scratch}/cp"
+    changes, stage, counts, checkpoint = (f"{scratch}/{n}" for n in ("changes", "stage", "counts", "cp"))
+    stored = spark.read.option("recursiveFileLookup", "true")
 
-    def run():
-        return run_rules_stage(stream_changes(spark, changes), RULES, stage, checkpoint, name="test_stage")
+    def run(checkpoint=checkpoint):
+        run_rules_stage(stream_changes(spark, changes), RULES, stage, counts, checkpoint, name="test_stage")
+        kept = sorted((r.product_id, r.product_name) for r in stored.parquet(stage).collect())
+        failed = stored.parquet(counts).groupBy("rule").sum("failed_rows").collect()
+        return kept, {r[0]: r[1] for r in failed}
 
     append_changes(spark.createDataFrame([(1, "a"), (None, "b"), (2, None), (1, "a")], SCHEMA), changes)
-    first = run()
-    assert (first.rows_in, first.rows_kept) == (4, 2)
-    assert first.failures == {"rule1": 1, "rule2": 1, "all": 2}
-    assert run().rows_in == 0
+    first = [(1, "a"), (1, "a")], {"rule1": 1, "rule2": 1, "all": 2}
+    assert run() == first
+    assert run() == first
+    # A new checkpoint tries the finished batch again, as after a stop before its commit.
+    assert run(f"{scratch}/cp2") == first
     append_changes(spark.createDataFrame([(3, "c"), (None, None)], SCHEMA), changes)
     # Rows re-emitted by a rewrite are skipped by consumers.
     append_changes(spark.createDataFrame([(1, "a")], SCHEMA), changes, write_op="overwrite")
-    second = run()
-    assert (second.rows_in, second.rows_kept) == (2, 1)
-    assert second.failures == {"rule1": 1, "rule2": 1, "all": 1}
-    kept = sorted((r.product_id, r.product_name) for r in spark.read.parquet(stage).collect())
-    assert kept == [(1, "a"), (1, "a"), (3, "c")]
+    assert run() == ([(1, "a"), (1, "a"), (3, "c")], {"rule1": 2, "rule2": 2, "all": 3})
