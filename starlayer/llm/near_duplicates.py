@@ -12,8 +12,10 @@ keeps the order in both is the alignment. Its share of all runs of the two texts
 reach ``similarity``.
 
 Groups aren't expanded into all pairs. Equal texts are merged first. Then the documents
-that share a sketch are aligned with a few hubs among them, those with the most company;
-further rounds take the next hubs, until nothing more is found to belong together.
+that share a sketch are aligned with a few hubs among them, those with the most company.
+Of the candidates that are still apart, each is aligned with its closest ones, and in the
+end with all that are left. Candidates are skipped only if they can't be similar: every
+text has a small mark, and two marks differ in no more bits than the texts do in runs.
 """
 
 from __future__ import annotations
@@ -21,18 +23,24 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.llm.batches import map_rows
+from starlayer.llm.batches import arrow_schema, as_batch, map_rows
 from starlayer.llm.components import component_labels
 from starlayer.llm.shingles import labelled_shingles
 from starlayer.llm.words import WordHashes, folded_words
 from starlayer.operators.materialize import stable
 
-#: Documents of each bucket that a round compares with all others of the bucket.
+#: Documents of each bucket that are aligned with all others of the bucket.
 HUBS = 4
+#: Candidates that a document is aligned with at a time, while links are still found.
+CLOSEST = 4
+MARK_BITS = 2048
+#: Larger buckets are compared in blocks of about so many documents.
+BLOCK = 512
 
 
 def order_sketches(shingles: np.ndarray, sketches: int, taken: int, seed: int = 11) -> list[int]:
@@ -48,6 +56,12 @@ def order_sketches(shingles: np.ndarray, sketches: int, taken: int, seed: int =
     return out
 
 
+def parity_mark(shingles: np.ndarray) -> bytes:
+    """For each of ``MARK_BITS`` classes of shingles, whether their number is odd."""
+    classes = (shingles % np.uint64(MARK_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=MARK_BITS) & 1).tobytes()
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """Shingles in the best in-order alignment of two texts, over all their shingles.
 
@@ -111,38 +125,88 @@ def near_duplicate_classes(
 
 
 def _verified_links(texts: DataFrame, buckets: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between similar documents that share a ``key`` of ``buckets``.
+    """Links ``a``, ``b`` that connect all similar documents that share a ``key`` of ``buckets``.
 
-    The documents of a bucket are ranked by the company that they have in all their buckets.
-    In each round, the next ``HUBS`` of them are aligned with those that aren't connected to
-    them yet. When a round finds no link, nothing similar is left apart.
+    First, the ``HUBS`` documents of each bucket with the most company in all their buckets
+    are aligned with the rest of it. Then each document is aligned with the closest ones that
+    aren't connected to it yet. When that finds no more links, all remaining pairs are aligned.
     """
     company = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")), "key")
     company = stable(company.groupBy("doc_id").agg(F.sum("n").alias("company")))
-    members = stable(buckets.join(company, "doc_id"))
     texts = stable(texts.join(company.select("doc_id"), "doc_id", "left_semi"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("company"), "doc_id"))
-    links, first = None, 1
+    hubs = buckets.join(company, "doc_id").withColumn("rank", rank).where(F.col("rank") <= HUBS)
+    pairs = buckets.join(hubs.select("key", F.col("doc_id").alias("hub")), "key").where("doc_id <> hub")
+    pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+    links = stable(_similar(pairs, texts, words, similarity))
+    marks, closest = stable(_marks(texts, words)), CLOSEST
     while True:
-        hubs = members.withColumn("rank", rank).where(F.col("rank") < first + HUBS).where(F.col("rank") >= first)
-        hubs = hubs.select("key", F.col("doc_id").alias("hub"))
-        pairs = members.join(hubs, "key").where("doc_id <> hub")
-        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
-        if links is not None:
-            pairs = _apart(pairs, component_labels(links))
+        pairs = _apart(buckets, marks, component_labels(links), similarity, closest)
         found = stable(_similar(pairs, texts, words, similarity))
-        if links is not None and found.isEmpty():
+        links = links.unionByName(found)
+        if closest is None:
             return links
-        links = found if links is None else links.unionByName(found)
-        first += HUBS
+        if found.isEmpty():
+            closest = None
+
+
+def _marks(texts: DataFrame, words: int) -> DataFrame:
+    hashes = WordHashes()
+
+    def mark(ids, texts):
+        for doc_id, text in zip(ids, texts, strict=True):
+            shingles = labelled_shingles(text, words, hashes)
+            yield doc_id, len(shingles), parity_mark(shingles)
+
+    return map_rows(texts.select("doc_id", "text"), mark, "doc_id long, runs long, mark binary")
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose two documents have different labels."""
-    for name in ("doc_id", "hub"):
-        pairs = pairs.join(labels.toDF(name, f"{name} label"), name, "left")
-    label = lambda name: F.coalesce(F.col(f"{name} label"), F.col(name))
-    return pairs.where(label("doc_id") != label("hub")).select("doc_id", "hub")
+def _apart(buckets: DataFrame, marks: DataFrame, labels: DataFrame, similarity: float, closest: int | None) -> DataFrame:
+    """Pairs ``doc_id``, ``hub`` that share a bucket, have different labels and may be similar
+    by their marks; for each document of a block all of them, or the ``closest`` ones.
+
+    One of two documents with different labels is outside the most common label of the bucket,
+    so only such documents are compared with the others.
+    """
+    members = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("label", F.coalesce("label", "doc_id"))
+    about = members.groupBy("key").agg(
+        F.mode("label").alias("common"), F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n")
+    )
+    about = about.where("least <> most").select("key", "common", F.ceil(F.col("n") / BLOCK).alias("parts"))
+    members = members.join(about, "key").join(marks, "doc_id")
+    own, every = F.pmod(F.xxhash64("doc_id"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    columns = ["key", "row", "column", "doc_id", "label", "runs", "mark"]
+    rows = members.where("label <> common").withColumn("row", own).withColumn("column", every).select(columns)
+    others = members.withColumn("column", own).withColumn("row", every).select(columns).toDF(*columns)
+    keys = columns[:3]
+    pairs = rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_near_marks(similarity, closest), "doc_id long, hub long")
+    return pairs.distinct()
+
+
+def _near_marks(similarity: float, closest: int | None):
+    """Pairs of one block whose marks allow them to be similar."""
+    fields = arrow_schema("doc_id long, hub long")
+
+    def columns(table: pa.Table) -> list[np.ndarray]:
+        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+        return [*(table.column(name).to_numpy() for name in ("doc_id", "label", "runs")), marks]
+
+    def compare(rows: pa.Table, others: pa.Table) -> pa.Table:
+        found = []
+        if rows.num_rows and others.num_rows:
+            ids, labels, runs, marks = columns(others)
+            for doc_id, label, size, mark in zip(*columns(rows), strict=True):
+                differ = np.bitwise_count(marks ^ mark).sum(axis=1, dtype=np.int64)
+                # Similar texts share at least similarity / (1 + similarity) of their runs taken together.
+                allowed = (runs + size) * (1 - similarity) / (1 + similarity) + 1e-6
+                near = np.flatnonzero((differ <= allowed) & (np.abs(runs - size) <= allowed) & (labels != label))
+                if closest is not None:
+                    near = near[np.argsort(differ[near], kind="stable")[:closest]]
+                found += [(max(doc_id, other), min(doc_id, other)) for other in ids[near]]
+        return pa.Table.from_batches([as_batch(found, fields)])
+
+    return compare
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:

@@ -78,6 +78,15 @@ def test_near_duplicates(documents):
     assert found == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 7), (8, 8), (9, 9), (None, None)}
 
 
+def test_near_duplicates_within_a_large_group_of_one_template(spark):
+    template = _words(7, 300)
+    texts = [template + _words(100 + i, 60) for i in range(30)]
+    texts.append(texts[-1][:-1] + ["changed"])
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents, sketches=1, taken=1).collect()}
+    assert found == {i: min(i, 29) for i in range(31)}
+
+
 def test_benchmark_overlap_in_one_and_many_blocks(spark, documents):
     items = [("a", " ".join(PASSAGE[5:40]).upper()), ("b", "it's TWO"), ("c", ""), ("d", None), (None, "one"), ("a", "zzz")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
