@@ -20,6 +20,7 @@ text has a small mark, and two marks differ in no more bits than the texts do in
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -69,10 +70,11 @@ def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     of an alignment that reaches ``similarity``; they are left out.
     """
     longer = max(len(a), len(b))
-    if not longer or min(len(a), len(b)) < similarity * longer:
+    most_off = longer - math.ceil(similarity * longer - 1e-9)
+    if not longer or abs(len(a) - len(b)) > most_off:
         return 0.0
     _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at - to) <= (1 - similarity) * longer
+    near = np.abs(at - to) <= most_off
     to = to[near][np.argsort(at[near])]
     if len(to) < 2 or (np.diff(to) > 0).all():
         chain = len(to)

@@ -17,7 +17,7 @@ from starlayer.llm.decontaminate import benchmark_overlap
 from starlayer.llm.elias_fano import EliasFano
 from starlayer.llm.language import identify_language
 from starlayer.llm.mixing import mix_sources
-from starlayer.llm.near_duplicates import near_duplicate_classes
+from starlayer.llm.near_duplicates import aligned_share, near_duplicate_classes
 from starlayer.llm.quality import score_quality
 from starlayer.llm.repeats import remove_repeats
 from starlayer.llm.token_files import read_token_files, write_token_files
@@ -87,6 +87,11 @@ def test_near_duplicates_within_a_large_group_of_one_template(spark):
     assert found == {i: min(i, 29) for i in range(31)}
 
 
+def test_alignment_reaches_the_limit_wherever_the_extra_words_stand():
+    runs = np.arange(100, dtype=np.uint64)
+    assert aligned_share(runs, runs[20:], 0.8) == aligned_share(runs, runs[:80], 0.8) == 0.8
+
+
 def test_benchmark_overlap_in_one_and_many_blocks(spark, documents):
     items = [("a", " ".join(PASSAGE[5:40]).upper()), ("b", "it's TWO"), ("c", ""), ("d", None), (None, "one"), ("a", "zzz")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
