@@ -1,4 +1,4 @@
-"""Near-duplicate documents by order MinHash, verified by banded alignment.
+"""Near-duplicate documents by order MinHash, verified by alignment.
 
 A text is its runs of five words, each labelled with its occurrence number. One order
 MinHash sketch takes the few runs that are smallest under a random ordering and hashes
@@ -6,10 +6,9 @@ them in the order in which they stand in the text; so texts share sketches if th
 close in edit distance, not just alike in vocabulary. Documents that share any of their
 sketches are candidates.
 
-Candidates are aligned: runs that occur in both texts are paired, pairs farther off the
-diagonal than two similar texts allow are left out, and the longest chain of pairs that
-keeps the order in both is the alignment. Its share of all runs of the two texts must
-reach ``similarity``.
+Candidates are aligned: the longest chain of equal runs that keeps the order in both texts
+is the alignment, whatever the occurrence numbers of its runs. Its share of all runs of the
+two texts must reach ``similarity``.
 
 Groups aren't expanded into all pairs. Equal texts are merged first. Then the documents
 that share a sketch are aligned with a few hubs among them, those with the most company.
@@ -20,9 +19,6 @@ text has a small mark, and two marks differ in no more bits than the texts do in
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starlayer.llm.batches import arrow_schema, as_batch, map_rows
 from starlayer.llm.components import component_labels
-from starlayer.llm.shingles import labelled_shingles
+from starlayer.llm.shingles import labelled, shingles
 from starlayer.llm.words import WordHashes, folded_words
 from starlayer.operators.materialize import stable
 
@@ -63,28 +59,48 @@ def parity_mark(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(classes, minlength=MARK_BITS) & 1).tobytes()
 
 
+def longest_common_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest chain of equal runs that keeps the order of both texts.
+
+    Equal starts and ends belong to it. Between them, one integer holds a bit for each run
+    of ``a``, and each run of ``b`` updates all bits at once.
+    """
+    start = _equal_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _equal_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    a, b = a[np.isin(a, b)], b[np.isin(b, a)]
+    places: dict[int, list[int]] = {}
+    for place, run in enumerate(a.tolist()):
+        places.setdefault(run, []).append(place)
+    bits = lambda run: sum(1 << place for place in places[run])
+    # The bits of rarer runs are cheap to make, and keeping them would take much memory.
+    frequent = {run: bits(run) for run, found in places.items() if len(found) > 32}
+    every = free = (1 << len(a)) - 1
+    for run in b.tolist():
+        hit = free & (frequent.get(run) or bits(run))
+        free = (free + hit | free - hit) & every
+    return start + end + len(a) - free.bit_count()
+
+
+def _equal_start(a: np.ndarray, b: np.ndarray) -> int:
+    most = min(len(a), len(b))
+    other = np.flatnonzero(a[:most] != b[:most])
+    return int(other[0]) if len(other) else most
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
-    """Shingles in the best in-order alignment of two texts, over all their shingles.
+    """Runs in the best in-order alignment of two texts, over all their runs.
 
-    Texts of too different length, and pairs of shingles outside the band, can't be part
-    of an alignment that reaches ``similarity``; they are left out.
+    It is 0 for texts that have too few runs in common to reach ``similarity``.
     """
-    longer = max(len(a), len(b))
-    most_off = longer - math.ceil(similarity * longer - 1e-9)
-    if not longer or abs(len(a) - len(b)) > most_off:
+    _, at, to = np.intersect1d(labelled(a), labelled(b), assume_unique=True, return_indices=True)
+    chain, both = len(to), len(a) + len(b)
+    if not chain or chain / (both - chain) < similarity:
         return 0.0
-    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at - to) <= most_off
-    to = to[near][np.argsort(at[near])]
-    if len(to) < 2 or (np.diff(to) > 0).all():
-        chain = len(to)
-    else:
-        ends: list[int] = []
-        for place in to.tolist():
-            i = bisect_left(ends, place)
-            ends[i : i + 1] = [place]
-        chain = len(ends)
-    return chain / (len(a) + len(b) - chain)
+    if (np.diff(to[np.argsort(at)]) < 0).any():
+        chain = longest_common_order(a, b)
+    return chain / (both - chain)
 
 
 def near_duplicate_classes(
@@ -105,9 +121,9 @@ def near_duplicate_classes(
 
     def sketch(ids, texts):
         for doc_id, text in zip(ids, texts, strict=True):
-            shingles = labelled_shingles(text, words, hashes)
+            runs = labelled(shingles(text, words, hashes))
             digest = xxhash.xxh3_128_digest(b" ".join(folded_words(text)) or b"\0" + text)
-            yield doc_id, digest, order_sketches(shingles, sketches, taken) if len(shingles) else []
+            yield doc_id, digest, order_sketches(runs, sketches, taken) if len(runs) else []
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -157,8 +173,8 @@ def _marks(texts: DataFrame, words: int) -> DataFrame:
 
     def mark(ids, texts):
         for doc_id, text in zip(ids, texts, strict=True):
-            shingles = labelled_shingles(text, words, hashes)
-            yield doc_id, len(shingles), parity_mark(shingles)
+            runs = labelled(shingles(text, words, hashes))
+            yield doc_id, len(runs), parity_mark(runs)
 
     return map_rows(texts.select("doc_id", "text"), mark, "doc_id long, runs long, mark binary")
 
@@ -215,11 +231,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     hashes = WordHashes()
 
     def align(hubs, others, hub_texts, other_texts):
-        last, hub_shingles = None, None
+        last, hub_runs = None, None
         for hub, other, hub_text, text in zip(hubs, others, hub_texts, other_texts, strict=True):
             if hub != last:
-                last, hub_shingles = hub, labelled_shingles(hub_text, words, hashes)
-            if aligned_share(hub_shingles, labelled_shingles(text, words, hashes), similarity) >= similarity:
+                last, hub_runs = hub, shingles(hub_text, words, hashes)
+            if aligned_share(hub_runs, shingles(text, words, hashes), similarity) >= similarity:
                 yield other, hub
 
     both = pairs.join(texts.withColumnRenamed("text", "other_text"), "doc_id").join(

@@ -7,14 +7,16 @@ import numpy as np
 from starlayer.llm.words import WordHashes, folded_words, mix, run_hashes
 
 
-def labelled_shingles(text: bytes | None, length: int, hashes: WordHashes) -> np.ndarray:
-    """Hashes of all runs of ``length`` words in text order, each mixed with its
-    occurrence number, so that no two are equal. A shorter text is one run.
-    """
+def shingles(text: bytes | None, length: int, hashes: WordHashes) -> np.ndarray:
+    """Hashes of all runs of ``length`` words in text order. A shorter text is one run."""
     words = hashes.of(folded_words(text))
-    if not len(words):
-        return words
-    runs = run_hashes(words, min(length, len(words)))
+    return run_hashes(words, min(length, len(words))) if len(words) else words
+
+
+def labelled(runs: np.ndarray) -> np.ndarray:
+    """The runs, each mixed with its occurrence number, so that no two are equal."""
+    if not len(runs):
+        return runs
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     fresh = np.append(True, ordered[1:] != ordered[:-1])

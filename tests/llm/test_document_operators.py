@@ -17,7 +17,7 @@ from starlayer.llm.decontaminate import benchmark_overlap
 from starlayer.llm.elias_fano import EliasFano
 from starlayer.llm.language import identify_language
 from starlayer.llm.mixing import mix_sources
-from starlayer.llm.near_duplicates import aligned_share, near_duplicate_classes
+from starlayer.llm.near_duplicates import aligned_share, longest_common_order, near_duplicate_classes
 from starlayer.llm.quality import score_quality
 from starlayer.llm.repeats import remove_repeats
 from starlayer.llm.token_files import read_token_files, write_token_files
@@ -92,6 +92,21 @@ def test_alignment_reaches_the_limit_wherever_the_extra_words_stand():
     assert aligned_share(runs, runs[20:], 0.8) == aligned_share(runs, runs[:80], 0.8) == 0.8
 
 
+def test_alignment_of_texts_with_repeated_lines():
+    line, rest = list(range(15)), iter(range(100, 1000))
+    parts = [line + [next(rest) for _ in range(45)] for _ in range(10)]
+    text = np.array(sum(parts, []), np.uint64)
+    assert aligned_share(text, text[15:], 0.8) == 585 / 600
+    assert aligned_share(text, np.delete(text, np.s_[60:75]), 0.8) == 585 / 600
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        a, b = (draw.integers(0, 6, draw.integers(1, 90)).astype(np.uint64) for _ in range(2))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, j in np.ndindex(len(a), len(b)):
+            best[i + 1, j + 1] = best[i, j] + 1 if a[i] == b[j] else max(best[i, j + 1], best[i + 1, j])
+        assert longest_common_order(a, b) == best[-1, -1]
+
+
 def test_benchmark_overlap_in_one_and_many_blocks(spark, documents):
     items = [("a", " ".join(PASSAGE[5:40]).upper()), ("b", "it's TWO"), ("c", ""), ("d", None), (None, "one"), ("a", "zzz")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
