@@ -38,7 +38,7 @@ _BUILT: dict[str, ItemMatcher] = {}
 class ItemMatcher:
     """Finds the runs of words that a text shares with benchmark items."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.window = window
         self.items = [(item_id, words) for item_id, text in items if (words := folded_words(text))]
         self.automaton = ahocorasick.Automaton()
@@ -73,7 +73,8 @@ class ItemMatcher:
                 reached[diagonal] = b
                 if b - a >= min(self.window, len(self.items[i][1])):
                     found.add((a, b, self.items[i][0]))
-        return len(words), _placed(text, sorted(found)) if found else []
+        in_order = sorted(found, key=lambda r: (r[0], r[1], r[2] is not None, r[2] or ""))
+        return len(words), _placed(text, in_order) if found else []
 
     def _lengthened(self, words, first, last, i, at):
         item, behind = self.items[i][1], at + last - first
@@ -112,10 +113,10 @@ def benchmark_overlap(
     the text) and ``contaminated`` (hit words reach ``share`` of all words).
 
     ``benchmark`` has ``item_id`` and ``text``. NULL and empty texts have no words and
-    are clean; items without words or id match nothing; repeated rows are kept. Further
-    columns are ignored.
+    are clean; items without words match nothing; repeated rows are kept. Items without an id
+    count like all others, but ``item_ids`` can't list them. Further columns are ignored.
     """
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+    items = benchmark.where("text IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")
     )
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -134,7 +135,7 @@ def benchmark_overlap(
         lambda a: a["n"].cast("long"),
     )
     return found.withColumns(
-        {"n_hit": hit, "item_ids": F.array_sort(F.array_distinct(F.col("runs.item_id")))}
+        {"n_hit": hit, "item_ids": F.array_sort(F.array_distinct(F.array_compact(F.col("runs.item_id"))))}
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(share)))
 
 

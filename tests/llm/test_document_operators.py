@@ -121,6 +121,7 @@ def test_benchmark_overlap_in_one_and_many_blocks(spark, documents):
     assert results[0] == results[1] and len(results[0]) == len(TEXTS)
     hits = {r[0]: r[2:] for r in results[0]}
     assert hits[1] == (35, ["a"], True) and hits[6] == (3, ["b"], True) and hits[8] == (0, [], False)
+    assert hits[9] == (400, [], True)  # copies an item that has no id
 
 
 def test_mix_reaches_targets_and_repeats_itself(spark):
