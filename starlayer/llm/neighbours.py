@@ -4,7 +4,7 @@ Each tree halves the vectors again and again, by their projection on the differe
 random vectors. The forest is grown on a bounded sample, and every vector is then put into
 one leaf of each tree. A query searches all trees through one shared priority queue, which
 always opens the branch that the query is deepest inside of, or least outside of, until it
-has visited enough leaves. What lies in them is ranked by its exact inner product.
+has visited enough leaves and these hold as many vectors as are wanted. What lies in them is ranked by its exact inner product.
 
 How many leaves are enough is measured: on the sample, against brute force, until the
 wanted recall is reached. Vectors of different length are compared by inner product too,
@@ -76,20 +76,24 @@ class Forest:
             out[:, tree] = node - len(cuts) + (tree << self.depth)
         return out
 
-    def search(self, queries: np.ndarray, visits: int) -> list[list[int]]:
-        """The first leaves that each query's queue yields."""
+    def search(self, queries: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[list[int]]:
+        """The first leaves that each query's queue yields: ``visits`` of them, and more until
+        those of one tree hold ``least`` vectors by ``sizes``, as trees share their vectors.
+        """
         nodes = self.cuts.shape[1]
         flat = self.normals.reshape(-1, self.normals.shape[2])[:, :-1]
         margins = (queries @ flat.T - self.cuts.ravel()).reshape(len(queries), len(self.cuts), nodes)
-        return [self._opened(m.tolist(), visits, nodes) for m in margins]
+        return [self._opened(m.tolist(), visits, nodes, sizes or {}, least) for m in margins]
 
-    def _opened(self, margins: list[list[float]], visits: int, nodes: int) -> list[int]:
+    def _opened(self, margins: list[list[float]], visits: int, nodes: int, sizes: dict[int, int], least: int) -> list[int]:
         queue = [(-math.inf, tree, 0) for tree in range(len(margins))]
         leaves: list[int] = []
-        while queue and len(leaves) < visits:
+        held = [0] * len(margins)
+        while queue and (len(leaves) < visits or max(held) < least):
             outside, tree, node = heapq.heappop(queue)
             if node >= nodes:
                 leaves.append(node - nodes + (tree << self.depth))
+                held[tree] += sizes.get(leaves[-1], 0)
                 continue
             margin = margins[tree][node]
             heapq.heappush(queue, (max(outside, margin), tree, 2 * node + 1))
@@ -158,13 +162,16 @@ def nearest_neighbours(
             yield vec_id, embedding, leaves.tolist()
 
     def ask(ids, embeddings):
-        for vec_id, embedding, leaves in zip(ids, embeddings, shared.value.search(np.array(embeddings), shared.value.visits), strict=True):
+        # The query itself is one of the vectors in the leaves.
+        opened = shared.value.search(np.array(embeddings), shared.value.visits, sizes, k + 1)
+        for vec_id, embedding, leaves in zip(ids, embeddings, opened, strict=True):
             yield vec_id, embedding, leaves
 
     schema = "vec_id long, embedding array<double>, leaves array<long>"
     placed = map_rows(rows, put, schema).select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+    sizes = dict(placed.groupBy("leaf").count().collect())
     asked = map_rows(rows.where(is_query), ask, schema).select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-    placed, asked = _in_blocks(placed, asked, trees << forest.depth, block)
+    placed, asked = _in_blocks(placed, asked, sizes, trees << forest.depth, block)
     keys = ["leaf", "part", "query_part"]
     found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInArrow(_ranker(k), _FOUND)
     # Every tree can find a vector once, so the best k are among the first k for each tree.
@@ -175,15 +182,14 @@ def nearest_neighbours(
     )
 
 
-def _in_blocks(placed: DataFrame, asked: DataFrame, leaves: int, block: int) -> tuple[DataFrame, DataFrame]:
+def _in_blocks(placed: DataFrame, asked: DataFrame, sizes: dict[int, int], leaves: int, block: int) -> tuple[DataFrame, DataFrame]:
     """Deal large leaves into parts, so that each part meets each part of the queries."""
 
-    def parts(rows: DataFrame) -> Column:
-        sizes = dict(rows.groupBy("leaf").count().collect())
+    def parts(sizes: dict[int, int]) -> Column:
         counts = F.array(*[F.lit(-(-sizes.get(i, 1) // block)).cast("long") for i in range(leaves)])
         return F.element_at(counts, (F.col("leaf") + 1).cast("int"))
 
-    own, other = parts(placed), parts(asked)
+    own, other = parts(sizes), parts(dict(asked.groupBy("leaf").count().collect()))
     part = lambda n: F.pmod(F.xxhash64("vec_id"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     return (

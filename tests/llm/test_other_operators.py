@@ -31,6 +31,14 @@ def test_neighbours_find_most_of_the_true_ones(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_neighbours_are_complete_in_small_tables(spark):
+    vectors = np.random.default_rng(2).normal(size=(30, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for n, wanted in ((30, 20), (12, 11)):
+        found = nearest_neighbours(table.where(F.col("vec_id") < n), F.lit(True), leaf=4, recall=0.3).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(n), wanted)
+
+
 def test_totals_follow_changes_and_ignore_replays(spark):
     schema = "change string, source string, lang string, tokenizer_version string, n_tokens long, old_tokens long"
     first = [("insert", "a", "en", "v1", 5, None), ("insert", "a", "en", "v1", 7, None), ("insert", None, None, "v1", None, None)]
