@@ -19,11 +19,16 @@ from starlayer.llm.near_duplicates import near_duplicate_classes
 from starlayer.llm.neighbours import nearest_neighbours
 from starlayer.llm.quality import score_quality
 from starlayer.llm.repeats import remove_repeats
+from starlayer.llm.source_divergence import source_divergence
+from starlayer.llm.token_alignment import align_tokenizers
 from starlayer.llm.token_files import read_token_files, write_token_files
+from starlayer.llm.warc import capture_index, read_captures, write_archives
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+#: The second tokenizer whose tokens are aligned with those of the first.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +100,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all vectors."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same text, for every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, folder, "documents"), f"{tokenizers}/{TOKENIZER}", f"{tokenizers}/{PIECE_MODEL}")
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and their most typical terms."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and returns what stands in them."""
+    out = new_work_dir(spark, "web-archives")
+    write_archives(_table(spark, folder, "pages"), out)
+    captures = read_captures(capture_index(spark, out), out, payloads=False)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
