@@ -17,7 +17,8 @@ import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -123,17 +124,15 @@ class Alignment:
         ids[np.arange(len(self.b)) + np.repeat(starts_a + sizes_a, sizes_b)] = self.b
         marks[starts_b + starts_a + sizes_a - 1] = ord("|")
         marks[starts_b + starts_a + sizes_a + sizes_b - 1] = ord(";")
-        characters = np.column_stack([_decimals(ids), marks])
+        codes = _decimals(1 << int(ids.max()).bit_length())[ids] | marks.astype("<u8") << np.uint64(56)
+        characters = codes.view(np.uint8)
         return characters[characters > 0][:-1].tobytes()
 
 
-def _decimals(ids: np.ndarray) -> np.ndarray:
-    """A row of ASCII digits for each number, with zero bytes in front of the first digit."""
-    width = len(str(ids.max()))
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    digits = (ids[:, None] // powers % 10 + ord("0")).astype(np.uint8)
-    digits[:, :-1][ids[:, None] < powers[:-1]] = 0
-    return digits
+@cache
+def _decimals(count: int) -> np.ndarray:
+    """The ASCII digits of all numbers below ``count``, each in the first bytes of a 64-bit integer."""
+    return np.array([str(n) for n in range(count)], "S8").view("<u8")
 
 
 class TokenAligner:
@@ -169,7 +168,7 @@ class TokenAligner:
         of one side aren't the text's bytes after a blank.
         """
         split = [_words(text) for text in texts]
-        self._learn({word for words in split if words for word in words})
+        self._learn(set().union(*filter(None, split)))
         for text, words in zip(texts, split, strict=True):
             try:
                 a = b"".join(map(self.known_a.__getitem__, words))
@@ -186,7 +185,7 @@ class TokenAligner:
                 return _packed(a), _packed(b)
         return b"", b""
 
-    def _lossless(self, a: list[int], b: list[int], text: str) -> bool:
+    def _lossless(self, a: Iterable[int], b: Iterable[int], text: str) -> bool:
         joined = b"".join(map(self.bytes_a.__getitem__, a))
         return joined == b"".join(map(self.bytes_b.__getitem__, b)) == text.encode()
 
@@ -195,12 +194,14 @@ class TokenAligner:
             self.known_a.clear()
             self.known_b.clear()
         new = [word for word in words if word not in self.known_a]
-        encoded = self.bpe.encode_batch_fast(new, add_special_tokens=False), self.pieces.encode([w.removeprefix(" ") for w in new], num_threads=1)
-        for word, a, b in zip(new, *encoded, strict=True):
-            # The model puts a blank before a line break, which isn't in the text.
-            a, b = a.ids, b if word[0] == " " else b[1:]
-            good = self._lossless(a, b, word)
-            self.known_a[word], self.known_b[word] = (_packed(a), _packed(b)) if good else (None, None)
+        with_gap = [word if word[0] == "\n" else " " + word for word in new]
+        a = [found.ids for found in self.bpe.encode_batch_fast(with_gap, add_special_tokens=False)]
+        # The model puts a blank before a line break, which isn't in the text.
+        b = [ids[1:] if word[0] == "\n" else ids for word, ids in zip(new, self.pieces.encode(new, num_threads=1), strict=True)]
+        good = self._lossless(chain.from_iterable(a), chain.from_iterable(b), "".join(with_gap))
+        for word, text, *ids in zip(new, with_gap, a, b, strict=True):
+            kept = good or self._lossless(*ids, text)
+            self.known_a[word], self.known_b[word] = map(_packed, ids) if kept else (None, None)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -208,12 +209,10 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _words(text: str | None) -> list[str] | None:
-    """The words of a text with the blank or line break before each, or None if white space
-    comes in runs or stands at an end."""
-    words = f" {text}".replace("\n", " \n").split(" ")[1:] if text else None
-    if not words or "" in words or "\n" in words:
-        return None
-    return [word if word[0] == "\n" else " " + word for word in words]
+    """The words of a text, each with the line break before it, or None if white space comes in
+    runs or stands at an end."""
+    words = text.replace("\n", " \n").split(" ") if text else None
+    return None if not words or "" in words or "\n" in words else words
 
 
 def _byte_characters() -> dict[str, int]:

@@ -88,12 +88,12 @@ def _with_originals(rows: DataFrame, number: int) -> DataFrame:
     shared = rows.where((F.length("payload") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull())
     originals = shared.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     frequent = originals.where(F.col("copies") > number / 1000).select("digest", F.col("original").alias("frequent"))
-    others = originals.where(F.col("copies") <= number / 1000).select("digest", "original", F.lit(0).cast("long").alias("spread"))
+    others = originals.where(F.col("copies") <= number / 1000).select(F.col("digest").alias("meet"), "original")
     alone = F.col("frequent").isNotNull() | F.col("page_id").isNull() | (F.length("payload") < LEAST_SHARED_BYTES)
-    spread = F.when(alone, F.xxhash64(F.coalesce("page_id", F.xxhash64("url")))).otherwise(0)
+    spread = F.xxhash64(F.coalesce("page_id", F.xxhash64("url"))).cast("string")
+    found = rows.join(F.broadcast(frequent), "digest", "left").withColumn("meet", F.when(alone, spread).otherwise(F.col("digest")))
     # Dealt out by hand, as copies of the original's own row must stay in one task.
-    found = rows.join(F.broadcast(frequent), "digest", "left").withColumn("spread", spread).repartition("digest", "spread")
-    found = found.join(others, ["digest", "spread"], "left")
+    found = found.repartition("meet").join(others, "meet", "left")
     original = F.when(F.col("page_id").isNotNull() & (F.length("payload") >= LEAST_SHARED_BYTES), F.coalesce("frequent", "original"))
     return found.select("page_id", "url", "payload", "captured", "url_key", "digest", original.alias("original"))
 
