@@ -36,7 +36,7 @@ from starlayer.sources.tables import (
     register_table,
 )
 from starlayer.streaming.changes import (
-    append_changes,
+    append_loads,
     expose_stream_view,
     run_rules_stage,
     run_scd2_stream,
@@ -44,6 +44,9 @@ from starlayer.streaming.changes import (
 )
 from starlayer.streaming.ingest import IngestResult, check_dataset_name, ingest_dataset, read_bronze
 
+# What makes two landed rows the same product change.
+PRODUCT_CHANGE_KEY = ("product_id", "changed_at")
+
 MANIFEST = ("orders", "products", "customers", "regions")
 
 
@@ -195,7 +198,8 @@ def run_silver_regions(spark: SparkSession, layout: Layout, skip_unchanged: bool
 
 def run_silver_products(spark: SparkSession, layout: Layout, skip_unchanged: bool = False) -> str:
     """Replace silver products and append the rows of newly ingested bronze batches
-    to the product change table that feeds the dimension stream."""
+    to the product change table that feeds the dimension stream. Each landing time is one
+    write there; it is marked by whether it sends product changes again."""
     ensure_schemas(spark, layout.silver_schema)
     fn = silver.prepare_discount_function(spark, layout.silver_schema)
     bronze = bronze_rows(spark, layout, "products")
@@ -204,7 +208,7 @@ def run_silver_products(spark: SparkSession, layout: Layout, skip_unchanged: boo
     for part in list_committed(spark, f"{layout.bronze}/products"):
         if part not in done:
             rows = bronze.where(F.col(silver.INGEST_BATCH_COL) == _batch_number(part))
-            append_changes(_with_batch(rows, fn), layout.product_changes, "append", part)
+            append_loads(_with_batch(rows, fn), layout.product_changes, "landed_at", PRODUCT_CHANGE_KEY, part)
     return path
 
 

@@ -1,9 +1,9 @@
 """Change tables and the streams that consume them.
 
 * An append-only change table records every row a job emits, tagged with the kind
-  of write (``append`` for new rows, ``overwrite`` when a job re-emits rows it has
-  emitted before, for example on a full rebuild) and a commit id. Readers stream
-  its new files; skipping non-append writes passes on new rows only.
+  of write (``append`` for new rows, ``overwrite`` for a write that sends rows again) and a
+  commit id. ``append_loads`` finds out by itself which loads do so. Readers stream the
+  table's new files; skipping non-append writes passes on new rows only.
 * ``run_rules_stage`` streams such rows through named quality rules into an
   append-only stage table, and stores the failures per rule and micro-batch.
 * ``run_scd2_stream`` folds a stream of changes into a type-2 dimension. Each
@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.operators.quality import Rules, keep_passing, violation_counts
 from starlayer.operators.scd import scd2_history
-from starlayer.sources.tables import SnapshotTable, path_exists
+from starlayer.sources.tables import SnapshotTable, list_committed, path_exists
 
 WRITE_OP_COL = "_write_op"
 COMMIT_COL = "_commit_id"
@@ -43,6 +45,30 @@ def append_changes(df: DataFrame, change_root: str, write_op: str = "append", pa
     return commit
 
 
+def append_loads(df: DataFrame, change_root: str, load_col: str, key_cols: Sequence[str], part: str) -> None:
+    """Append ``df`` to the folder ``part`` of the change table, one write for each load.
+
+    A load is all rows with one value of ``load_col``; loads apply in rising order, after
+    those of all other parts. One that holds a key of an earlier load, whatever its other
+    values, changes existing rows, so the whole load is marked ``overwrite``; the others are
+    marked ``append``. A key with a NULL column equals no other. Repeats within a load change
+    nothing. Writing a part again gives the same marks.
+    """
+    spark, key_cols = df.sparkSession, list(key_cols)
+    present = reduce(and_, [F.col(c).isNotNull() for c in key_cols])
+    keys = df.where(present).select(*key_cols, F.col(load_col).alias("__sl_load")).distinct()
+    first = keys.groupBy(*key_cols).agg(F.min("__sl_load").alias("__sl_first"))
+    rewriting = keys.join(first, key_cols).where("__sl_load > __sl_first").select("__sl_load")
+    if earlier := [f"{change_root}/{name}" for name in list_committed(spark, change_root) if name != part]:
+        stored = spark.read.schema(df.select(*key_cols).schema).parquet(*earlier)
+        rewriting = rewriting.unionByName(keys.join(stored, key_cols, "left_semi").select("__sl_load"))
+    marked = df.join(rewriting.distinct(), F.col(load_col).eqNullSafe(F.col("__sl_load")), "left")
+    kind = F.when(F.col("__sl_load").isNull(), "append").otherwise("overwrite")
+    commit = F.concat_ws(" ", F.lit(uuid.uuid4().hex), F.col(load_col).cast("string"))
+    marked = marked.withColumns({WRITE_OP_COL: kind, COMMIT_COL: commit}).drop("__sl_load")
+    marked.write.mode("overwrite").parquet(f"{change_root}/{part}")
+
+
 def stream_changes(spark: SparkSession, change_root: str, skip_change_commits: bool = True) -> DataFrame:
     """Stream the rows of a change table as its files appear.
 

@@ -8,7 +8,14 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landing_orders", "landing_customers", "landing_products", "landing_regions", "landing_supplier_products")
+TABLES = (
+    "landing_orders",
+    "landing_customers",
+    "landing_products",
+    "landing_regions",
+    "landing_supplier_products",
+    "landing_product_resends",
+)
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@ counted per rule, and a restarted stream adds no row twice."""
 
 from __future__ import annotations
 
-from starlayer.streaming.changes import append_changes, run_rules_stage, stream_changes
+from starlayer.streaming.changes import append_changes, append_loads, run_rules_stage, stream_changes
 
 RULES = {"rule1": "product_id IS NOT NULL", "rule2": "product_name IS NOT NULL"}
 SCHEMA = "product_id long, product_name string"
@@ -29,3 +29,27 @@ def test_stage_counts_and_restart(spark, scratch):
     # Rows re-emitted by a rewrite are skipped by consumers.
     append_changes(spark.createDataFrame([(1, "a")], SCHEMA), changes, write_op="overwrite")
     assert run() == ([(1, "a"), (1, "a"), (3, "c")], {"rule1": 2, "rule2": 2, "all": 3})
+
+
+def test_loads_that_send_keys_again_are_skipped_whole(spark, scratch):
+    changes, schema = f"{scratch}/loads", "id long, at long, value string, load long"
+    parts = {
+        "a": [(1, 1, "x", 1), (1, 1, "x", 1), (None, 1, "x", 1), (2, 1, "new", 2), (1, 1, "corrected", 2), (None, 1, "x", 3), (1, 2, "x", 3)],
+        "b": [(2, 1, "known from a skipped load", 4), (9, 9, "new", 4), (3, 1, "x", 5), (3, 1, "x", 6)],
+    }
+
+    def kept():
+        options = {"checkpointLocation": f"{scratch}/cp", "path": f"{scratch}/out"}
+        stream = stream_changes(spark, changes)
+        stream.writeStream.format("parquet").options(**options).trigger(availableNow=True).start().awaitTermination()
+        return sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()), key=str)
+
+    write = lambda part: append_loads(spark.createDataFrame(parts[part], schema), changes, "load", ["id", "at"], part)
+    write("a")
+    first = [r for r in parts["a"] if r[3] != 2]
+    assert kept() == sorted(first, key=str)
+    write("b")
+    assert kept() == sorted([*first, parts["b"][2]], key=str)
+    write("b")  # as after a stop: the marks stay the same
+    marks = spark.read.parquet(f"{changes}/b").groupBy("load").agg({"_write_op": "max"}).collect()
+    assert {r[0]: r[1] for r in marks} == {4: "overwrite", 5: "append", 6: "overwrite"}
