@@ -45,9 +45,8 @@ FACT_COLUMNS = [
     "total_amount",
     "coupon_code",
 ]
-# Stored with the fact so that NULL keys can be resolved again once the customer or
-# product arrives, and so that a replayed old version never replaces a newer one.
-FACT_LINEAGE_COLUMNS = ["customer_id", "product_id", "landed_at"]
+# The keys that orders came with, for following up those that no dimension knows.
+FACT_SOURCE_KEYS = ["customer_id", "product_id"]
 
 DIM_PRODUCT_COLUMNS = ["product_id", *PRODUCT_TRACKED, "valid_from", "valid_to"]
 
@@ -98,12 +97,4 @@ def fact_rows(orders: DataFrame, customers: DataFrame | None = None, products: D
     if products is not None:
         current_ids = current_versions(products).select("product_id")
         fact = lookup_key(fact, current_ids, "product_id", "product_id", "product_id", "product_key")
-    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns], *FACT_LINEAGE_COLUMNS)
-
-
-def resolve_missing_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fill NULL dimension keys of stored fact rows whose customer or product has
-    arrived since. Rows with both keys set are returned unchanged."""
-    base = fact.drop("customer_key", "product_key")
-    resolved = fact_rows(base, customers, products)
-    return resolved.select(*fact.columns)
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns], *FACT_SOURCE_KEYS)

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.config import apply_runtime_settings
-from starlayer.operators.merge import merge_upsert
 from starlayer.operators.versions import assert_one_row_per_key
 from starlayer.plans import gold, reports, silver
+from starlayer.sources.partitioned import PartitionedTable
 from starlayer.sources.tables import (
     SnapshotTable,
     add_missing_columns,
@@ -78,7 +78,10 @@ class Layout:
     def silver_table(self, dataset: str) -> SnapshotTable:
         return SnapshotTable(self.path("silver", dataset))
 
-    def gold_table(self, name: str) -> SnapshotTable:
+    def gold_table(self, name: str) -> SnapshotTable | PartitionedTable:
+        """The order fact is divided by year, so that a merge writes only the years it changes."""
+        if name == "fact_orders":
+            return PartitionedTable(self.path("gold", name), "year", near=("order_id",))
         return SnapshotTable(self.path("gold", name))
 
     @property
@@ -326,7 +329,10 @@ def run_dim_customers(spark: SparkSession, layout: Layout) -> str | None:
 
 def run_fact_orders(spark: SparkSession, layout: Layout) -> str | None:
     """Merge order versions landed since the last run into the fact by order id, and
-    resolve keys left NULL once their customer or product has arrived."""
+    resolve keys left NULL once their customer or product has arrived.
+
+    An order that gets a new version, or still lacks a key, is built anew from all its landed
+    versions. So one that lands late never replaces a newer one."""
     table = layout.gold_table("fact_orders")
     inputs = [
         layout.silver_table("orders").current_path(spark),
@@ -335,29 +341,23 @@ def run_fact_orders(spark: SparkSession, layout: Layout) -> str | None:
     ]
     batch = bronze_mark(spark, layout, "orders")
     mark = "|".join([*map(str, inputs), batch])
-    if table.exists(spark) and table.source_mark(spark) == mark:
+    applied = table.source_mark(spark)
+    if applied == mark:
         return table.current_path(spark)
     current = table.read(spark)
     customers = layout.gold_table("dim_customers").read(spark)
     products = layout.gold_table("dim_products").read(spark)
-    applied = (table.source_mark(spark) or "").rpartition("|")[2] if current is not None else None
-    orders = silver.orders_silver(_not_applied(spark, layout, "orders", applied))
-    assert_one_row_per_key(orders.drop("source_file"), ["order_id", "landed_at"], "order load")
-    source = gold.fact_rows(gold.latest_orders(orders), customers, products)
-    if current is None:
-        merged = source
-    else:
-        unresolved = F.col("customer_key").isNull() | F.col("product_key").isNull()
-        repaired = current.where(~unresolved).unionByName(
-            gold.resolve_missing_keys(current.where(unresolved), customers, products)
-        )
-        # A version that lands late doesn't replace a newer one.
-        seen = current.select("order_id", F.col("landed_at").alias("__sl_seen"))
-        source = source.join(seen, "order_id", "left").where("__sl_seen IS NULL OR landed_at >= __sl_seen")
-        merged = merge_upsert(repaired, source.drop("__sl_seen"), ["order_id"], check_unique=False)
-    path = table.write(spark, merged, source_mark=mark)
+    orders = silver.orders_silver(bronze_rows(spark, layout, "orders"))
+    loaded = orders
+    if current is not None:
+        loaded = silver.orders_silver(_not_applied(spark, layout, "orders", applied.rpartition("|")[2]))
+        unresolved = current.where("customer_key IS NULL OR product_key IS NULL").select("order_id")
+        orders = orders.join(loaded.select("order_id").unionByName(unresolved).distinct(), "order_id", "left_semi")
+    assert_one_row_per_key(loaded.drop("source_file"), ["order_id", "landed_at"], "order load")
+    source = gold.fact_rows(gold.latest_orders(orders), customers, products).select(*gold.FACT_COLUMNS)
+    path = table.merge(spark, source, ["order_id"], source_mark=mark)
     ensure_schemas(spark, layout.gold_schema)
-    register_table(spark, layout.name("gold", "fact_orders"), path, repoint=True)
+    table.register(spark, layout.name("gold", "fact_orders"))
     return path
 
 
@@ -366,6 +366,30 @@ def fact_orders_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return layout.gold_table("fact_orders").read(spark).select(*gold.FACT_COLUMNS)
 
 
+def fact_changes_by_year(spark: SparkSession, layout: Layout, before: str, after: str) -> DataFrame:
+    """What happened to each year of the fact between two of its versions: rows before and
+    after, orders that are new or differ, and how many of the year's data files are still used."""
+    table = layout.gold_table("fact_orders")
+    old, new = (table.read(spark, version).select(*gold.FACT_COLUMNS) for version in (before, after))
+    sides = old.select("order_id", F.col("year").alias("old_year"), F.struct(*gold.FACT_COLUMNS).alias("old")).join(
+        new.select("order_id", F.col("year").alias("new_year"), F.struct(*gold.FACT_COLUMNS).alias("new")), "order_id", "full"
+    )
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
+    moved = F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old_year").eqNullSafe(F.col("new_year"))
+    here = F.array(
+        F.when(F.col("old").isNotNull(), F.struct(F.col("old_year").alias("year"), F.lit(1).alias("before"), F.lit(0).alias("after"), (differs & moved).alias("changed"))),
+        F.when(F.col("new").isNotNull(), F.struct(F.col("new_year").alias("year"), F.lit(0).alias("before"), F.lit(1).alias("after"), differs.alias("changed"))),
+    )
+    years = sides.select(F.explode(here).alias("side")).where("side IS NOT NULL").groupBy("side.year").agg(
+        F.sum("side.before").alias("rows_before"), F.sum("side.after").alias("rows_after"), F.count_if("side.changed").alias("changed_rows")
+    )
+    used = table.files_by_part(spark, after).select("file", F.lit(1).alias("used"))
+    files = table.files_by_part(spark, before).join(used, "file", "left").groupBy(F.col("part").alias("file_year")).agg(
+        F.count("*").alias("files_before"), F.count("used").alias("files_kept")
+    )
+    return years.join(files, F.col("year").eqNullSafe(F.col("file_year")), "left").drop("file_year").fillna(0, ["files_before", "files_kept"])
+
+
 # Stored reports.
 
 REPORTS = {"sales_report": reports.sales_rows, "star_schema_report": reports.star_schema_report}
