@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.config import apply_runtime_settings
+from starlayer.operators.difference import LEFT, RIGHT, row_difference, surplus
+from starlayer.operators.materialize import stable
 from starlayer.operators.versions import assert_one_row_per_key
 from starlayer.plans import gold, reports, silver
 from starlayer.sources.partitioned import PartitionedTable
@@ -42,7 +44,7 @@ from starlayer.streaming.changes import (
     run_scd2_stream,
     stream_changes,
 )
-from starlayer.streaming.ingest import IngestResult, check_dataset_name, ingest_dataset, read_bronze
+from starlayer.streaming.ingest import FILES_A_BATCH, IngestResult, check_dataset_name, ingest_dataset, read_bronze
 
 # What makes two landed rows the same product change.
 PRODUCT_CHANGE_KEY = ("product_id", "changed_at")
@@ -62,6 +64,8 @@ class Layout:
     # Let columns that are new in landed files extend the tables. Otherwise their values
     # go to ``_rescued_data``.
     new_columns: bool = False
+    # Landed files that one micro-batch of an ingest takes.
+    files_a_batch: int = FILES_A_BATCH
 
     def path(self, layer: str, name: str = "") -> str:
         base = f"{self.storage.rstrip('/')}/{layer}"
@@ -112,7 +116,7 @@ def run_bronze_ingest(spark: SparkSession, layout: Layout, dataset: str) -> Inge
     apply_runtime_settings(spark)
     check_dataset_name(dataset)
     result = ingest_dataset(
-        spark, dataset, layout.landing, layout.bronze, layout.state, new_columns=layout.new_columns
+        spark, dataset, layout.landing, layout.bronze, layout.state, layout.files_a_batch, layout.new_columns
     )
     location, name = f"{layout.bronze}/{dataset}", layout.name("bronze", dataset)
     if path_exists(spark, location):
@@ -390,6 +394,33 @@ def fact_changes_by_year(spark: SparkSession, layout: Layout, before: str, after
     return years.join(files, F.col("year").eqNullSafe(F.col("file_year")), "left").drop("file_year").fillna(0, ["files_before", "files_kept"])
 
 
+# Audits.
+
+def audit_gold(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Compare the gold tables, which grow by merges, with a rebuild from all bronze rows.
+
+    One row per table: the rows of both sides, those that the stored table lacks (``missing_rows``)
+    and those that it has too many (``surplus_rows``). The differing rows themselves are stored as
+    gold tables ``<table>_differences``, for repair: ``left_copies`` counts a row's copies in the
+    stored table, ``right_copies`` those in the rebuild. The gold tables stay as they are.
+    """
+    apply_runtime_settings(spark)
+    customers = gold.customer_dimension(silver.customers_silver(bronze_rows(spark, layout, "customers")))
+    stage = gold.product_stage(silver.products_silver(bronze_rows(spark, layout, "products")))
+    customers, products = stable(customers), stable(gold.product_dimension(stage))
+    orders = gold.latest_orders(silver.orders_silver(bronze_rows(spark, layout, "orders")))
+    rebuilt = {"dim_customers": customers, "dim_products": products, "fact_orders": gold.fact_rows(orders, customers, products)}
+    columns = {"dim_customers": customers.columns, "dim_products": gold.DIM_PRODUCT_COLUMNS, "fact_orders": gold.FACT_COLUMNS}
+    found = []
+    for name, rows in rebuilt.items():
+        stored, rows = layout.gold_table(name).read(spark).select(*columns[name]), rows.select(*columns[name])
+        differences = layout.gold_table(f"{name}_differences")
+        differences.write(spark, row_difference(stored, rows))
+        counts = differences.read(spark).agg(surplus(RIGHT, LEFT), surplus(LEFT, RIGHT)).first()
+        found.append((name, stored.count(), rows.count(), *counts))
+    return spark.createDataFrame(found, "table_name STRING, stored_rows BIGINT, rebuilt_rows BIGINT, missing_rows BIGINT, surplus_rows BIGINT")
+
+
 # Stored reports.
 
 REPORTS = {"sales_report": reports.sales_rows, "star_schema_report": reports.star_schema_report}

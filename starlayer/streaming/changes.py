@@ -21,6 +21,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from starlayer.operators.quality import Rules, keep_passing, violation_counts
 from starlayer.operators.scd import scd2_history
@@ -69,15 +70,21 @@ def append_loads(df: DataFrame, change_root: str, load_col: str, key_cols: Seque
     marked.write.mode("overwrite").parquet(f"{change_root}/{part}")
 
 
-def stream_changes(spark: SparkSession, change_root: str, skip_change_commits: bool = True) -> DataFrame:
-    """Stream the rows of a change table as its files appear.
+#: Files that one micro-batch of a change stream takes, so that a backlog comes in parts.
+FILES_A_BATCH = 1_000
+
+
+def stream_changes(
+    spark: SparkSession, change_root: str, skip_change_commits: bool = True, files_a_batch: int = FILES_A_BATCH
+) -> DataFrame:
+    """Stream the rows of a change table as its files appear, ``files_a_batch`` at a time.
 
     With ``skip_change_commits`` only rows of ``append`` writes pass; rows that a
     job re-emitted (``overwrite``) are skipped, so consumers see each row once.
     """
     schema = spark.read.option("recursiveFileLookup", "true").parquet(change_root).schema
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
-    stream = reader.schema(schema).parquet(change_root)
+    stream = reader.option("maxFilesPerTrigger", str(files_a_batch)).schema(schema).parquet(change_root)
     if skip_change_commits:
         stream = stream.where(F.col(WRITE_OP_COL) == "append")
     return stream.drop(*CHANGE_COLUMNS)
@@ -99,11 +106,13 @@ def run_rules_stage(
     counts_path: str,
     checkpoint: str,
     name: str = "rules_stage",
+    most_batches: int | None = None,
 ) -> None:
     """Append the rows of the ``source`` stream that pass every rule to ``stage_path``, and
     how many rows failed each rule to ``counts_path``.
 
-    Runs until all available input is consumed. Each micro-batch has a folder of its own in
+    Runs until all available input is consumed, or stops after ``most_batches`` micro-batches;
+    the next run then goes on with the rest. Each micro-batch has a folder of its own in
     both tables. A batch that is tried again after a stop keeps what was completed and
     replaces what was half-written, so a restarted stream adds and counts no row twice.
     """
@@ -119,14 +128,26 @@ def run_rules_stage(
             if not path_exists(spark, f"{path}/{part}/_SUCCESS"):
                 rows.write.mode("overwrite").parquet(f"{path}/{part}")
 
-    query = (
-        source.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    run_batches(writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}"), most_batches)
+
+
+def run_batches(writer: DataStreamWriter, most_batches: int | None = None) -> None:
+    """Run a stream until it has read all input there is, or for ``most_batches`` micro-batches.
+
+    It is only stopped between two micro-batches: with a trigger of a day, a started stream runs
+    one of them and then waits.
+    """
+    if most_batches is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    for _ in range(most_batches):
+        query = writer.trigger(processingTime="1 day").start()
+        try:
+            while query.status["message"] != "Waiting for next trigger":
+                query.awaitTermination(0.1)
+        finally:
+            query.stop()
 
 
 def run_scd2_stream(

@@ -125,3 +125,19 @@ def test_half_written_folders_are_written_again(spark, scratch):
     P.medallion_refresh(spark, layout)
     assert layout.gold_table("dim_products").read(spark).count() == 1
     assert _amounts(spark, layout) == {1: 10.0}
+
+
+def test_the_audit_finds_damaged_gold_rows(spark, scratch):
+    layout = _layout(scratch)
+    _regions(layout)
+    _products(layout)
+    _customers(layout, "c1", [1], landed=1)
+    _orders(layout, "o1", [(1, 10.0), (2, 20.0)], landed=1)
+    P.medallion_refresh(spark, layout)
+    counts = lambda: {r.table_name: tuple(r)[1:] for r in P.audit_gold(spark, layout).collect()}
+    assert counts() == {"dim_customers": (1, 1, 0, 0), "dim_products": (1, 1, 0, 0), "fact_orders": (2, 2, 0, 0)}
+    fact = layout.gold_table("fact_orders")
+    fact.write(spark, fact.read(spark).replace(20.0, 21.0, "total_amount"))
+    assert counts()["fact_orders"] == (2, 2, 1, 1)
+    differing = layout.gold_table("fact_orders_differences").read(spark).collect()
+    assert {(r.total_amount, r.left_copies, r.right_copies) for r in differing} == {(21.0, 1, 0), (20.0, 0, 1)}

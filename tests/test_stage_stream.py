@@ -53,3 +53,16 @@ def test_loads_that_send_keys_again_are_skipped_whole(spark, scratch):
     write("b")  # as after a stop: the marks stay the same
     marks = spark.read.parquet(f"{changes}/b").groupBy("load").agg({"_write_op": "max"}).collect()
     assert {r[0]: r[1] for r in marks} == {4: "overwrite", 5: "append", 6: "overwrite"}
+
+
+def test_a_stopped_stage_goes_on_where_it_was(spark, scratch):
+    changes, stage = f"{scratch}/backlog", f"{scratch}/stage"
+    for i in range(4):
+        append_changes(spark.createDataFrame([(i, "a"), (None, "b")], SCHEMA).coalesce(1), changes)
+
+    def run(most):
+        stream = stream_changes(spark, changes, files_a_batch=1)
+        run_rules_stage(stream, RULES, stage, f"{scratch}/counts", f"{scratch}/cp", most_batches=most)
+        return spark.read.option("recursiveFileLookup", "true").parquet(stage).count()
+
+    assert [run(1), run(2), run(None), run(None), run(1)] == [1, 3, 4, 4, 4]
