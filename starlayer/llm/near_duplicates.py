@@ -188,15 +188,17 @@ def _apart(buckets: DataFrame, marks: DataFrame, labels: DataFrame, similarity:
     """
     members = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = members.withColumn("label", F.coalesce("label", "doc_id"))
-    about = members.groupBy("key").agg(
-        F.mode("label").alias("common"), F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n")
-    )
-    about = about.where("least <> most").select("key", "common", F.ceil(F.col("n") / BLOCK).alias("parts"))
+    labelled = members.groupBy("key", "label").agg(F.count("*").alias("n"))
+    about = labelled.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("common"), F.sum("n").alias("n"), F.max("n").alias("inside"))
+    blocks = lambda n: F.ceil(n / BLOCK)
+    about = about.where("n > inside").select("key", "common", blocks(F.col("n") - F.col("inside")).alias("rows"), blocks(F.col("n")).alias("columns"))
     members = members.join(about, "key").join(marks, "doc_id")
-    own, every = F.pmod(F.xxhash64("doc_id"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    # Each document outside meets all blocks of the bucket, and each document the few blocks of those outside.
+    own = lambda parts: F.pmod(F.xxhash64("doc_id"), parts)
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
     columns = ["key", "row", "column", "doc_id", "label", "runs", "mark"]
-    rows = members.where("label <> common").withColumn("row", own).withColumn("column", every).select(columns)
-    others = members.withColumn("column", own).withColumn("row", every).select(columns).toDF(*columns)
+    rows = members.where("label <> common").withColumn("row", own("rows")).withColumn("column", every("columns")).select(columns)
+    others = members.withColumn("column", own("columns")).withColumn("row", every("rows")).select(columns).toDF(*columns)
     keys = columns[:3]
     pairs = rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_near_marks(similarity, closest), "doc_id long, hub long")
     return pairs.distinct()
