@@ -10,7 +10,6 @@ if its probability lies clearly below those of the rightly recognised texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from starlayer.llm.words import FOLD
 
 UNKNOWN = "und"
 _BITS = 12
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subword_shares(text: bytes) -> np.ndarray:
@@ -33,7 +31,7 @@ def subword_shares(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and _LETTER.search(text.decode("utf-8", "replace")) is not None
+    return bool(text) and any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -112,7 +110,7 @@ def identify_language(
     picked by the hash of ``key``, are used. A text that is NULL or has no letter is
     ``und`` with score 0, and rejected. Without labelled rows every text is ``und``.
     """
-    sample = labelled_sample(labelled, "lang", key, per_label)
+    sample = labelled_sample(labelled.where("text IS NOT NULL"), "lang", key, per_label)
     shares, labels = collect_features(sample, "lang", subword_shares)
     model = LanguageModel.fit(shares, labels, dimensions, epochs, rate) if labels else None
     shared = documents.sparkSession.sparkContext.broadcast(model)

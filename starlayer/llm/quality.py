@@ -88,7 +88,7 @@ def score_quality(
     label, picked by the hash of ``key``, are used. NULL and empty texts are scored as
     texts without any word. Without labelled rows every score is 0.5.
     """
-    features, labels = collect_features(labelled_sample(labelled, "quality", key, per_label), "quality", text_features)
+    features, labels = collect_features(labelled_sample(labelled.where("text IS NOT NULL"), "quality", key, per_label), "quality", text_features)
     model = QualityVotes.fit(features, labels, dimensions, neighbours) if labels else None
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -20,15 +20,19 @@ from starlayer.llm.neighbours import nearest_neighbours
 from starlayer.llm.quality import score_quality
 from starlayer.llm.repeats import remove_repeats
 from starlayer.llm.source_divergence import source_divergence
+from starlayer.llm.subwords import labelled_sample
 from starlayer.llm.token_alignment import align_tokenizers
 from starlayer.llm.token_files import read_token_files, write_token_files
 from starlayer.llm.warc import capture_index, read_captures, write_archives
+from starlayer.operators.materialize import stable
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 #: The second tokenizer whose tokens are aligned with those of the first.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Labelled documents of each quality that scores are learnt from.
+LABELS_EACH = 1_500
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,13 +47,11 @@ def _fold(parts: int) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document; a quarter of the labels is held out."""
     documents = _table(spark, folder, "documents")
-    labelled = (
-        _table(spark, folder, "labels")
-        .where(_fold(4) != 2)
-        .join(documents.select("doc_id", "text"), "doc_id")
-        .select("doc_id", "text", "quality")
-    )
-    scored = score_quality(documents, labelled, F.col("doc_id"))
+    labels = _table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", "quality")
+    # Texts are only looked up for the few labels that are learnt from.
+    chosen = labelled_sample(labels, "quality", F.col("doc_id"), LABELS_EACH)
+    labelled = stable(documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality"))
+    scored = score_quality(documents, labelled, F.col("doc_id"), LABELS_EACH)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
 

@@ -31,16 +31,16 @@ def sequence_counts(text: bytes, bits: int, lengths: tuple[int, ...]) -> np.ndar
 
 
 def labelled_sample(rows: DataFrame, label: str, key: Column, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label, picked by the hash of ``key``; never over
-    ``per_label`` times the number of labels. Rows without label or text don't count.
+    """About ``per_label`` rows of each label, those with the smallest hashes of ``key``; never
+    over ``per_label`` times the number of labels. Rows without a label don't count.
     """
-    known = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    known = rows.where(F.col(label).isNotNull())
     counts = known.groupBy(label).count().collect()
     if not counts:
         return known
     chances = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, per_label / r[1]))])
     draw = F.pmod(F.xxhash64(key, F.lit(3)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return known.where(draw < F.element_at(chances, F.col(label))).limit(per_label * len(counts))
+    return known.where(draw < F.element_at(chances, F.col(label))).orderBy(draw, key).limit(per_label * len(counts))
 
 
 def collect_features(rows: DataFrame, label: str, features) -> tuple[np.ndarray, list]:
@@ -50,11 +50,17 @@ def collect_features(rows: DataFrame, label: str, features) -> tuple[np.ndarray,
 
     def describe(texts, labels):
         for text, known in zip(texts, labels, strict=True):
-            yield features(text).astype(np.float32).tobytes(), known
+            found = features(text).astype(np.float32)
+            places = np.flatnonzero(found).astype(np.uint32)
+            yield len(found), places.tobytes(), found[places].tobytes(), known
 
     kind = rows.schema[label].dataType.simpleString()
     table: pa.Table = map_rows(
-        rows.select(F.col("text").cast("binary").alias("text"), label), describe, f"features binary, label {kind}"
+        rows.select(F.col("text").cast("binary").alias("text"), label),
+        describe,
+        f"size int, places binary, found binary, label {kind}",
     ).toArrow()
-    found = table.column("features").to_pylist()
-    return np.array([np.frombuffer(x, np.float32) for x in found]), table.column("label").to_pylist()
+    out = np.zeros((table.num_rows, table.column("size")[0].as_py() if table.num_rows else 0), np.float32)
+    for row, places, found in zip(out, table.column("places"), table.column("found"), strict=True):
+        row[np.frombuffer(places.as_buffer(), np.uint32)] = np.frombuffer(found.as_buffer(), np.float32)
+    return out, table.column("label").to_pylist()
