@@ -100,6 +100,10 @@ def _placed(text: bytes, found: list[tuple]) -> list[tuple]:
     return [(a, b, at[spans[a][0]], at[spans[b - 1][1]], item) for a, b, item in found]
 
 
+#: The column that finds of several scans are joined by, named so that no column of the documents clashes.
+DIGEST = "__sl_digest"
+
+
 def benchmark_overlap(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -157,13 +161,13 @@ def _scan(docs: DataFrame, items: DataFrame, window: int, carry: Sequence[str])
 def _scan_blocks(docs: DataFrame, items: DataFrame, window: int, blocks: int, carry: Sequence[str]) -> DataFrame:
     """Scan for one block of items after the other; equal texts share their finds."""
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    keyed = docs.withColumn("digest", F.md5(F.col("text").cast("binary")))
+    keyed = docs.withColumn(DIGEST, F.md5(F.col("text").cast("binary")))
     finds = None
     for block in range(blocks):
-        found = _scan(keyed, items.where(block_of == block), window, ["digest"]).where("size(runs) > 0")
-        found = stable(found.select("digest", F.explode("runs").alias("run")))
+        found = _scan(keyed, items.where(block_of == block), window, [DIGEST]).where("size(runs) > 0")
+        found = stable(found.select(DIGEST, F.explode("runs").alias("run")))
         finds = found if finds is None else finds.unionByName(found)
-    runs = finds.distinct().groupBy("digest").agg(F.array_sort(F.collect_list("run")).alias("runs"))
-    counted = _scan(keyed, items.limit(0), window, [*carry, "digest"]).withColumnRenamed("runs", "none")
-    joined = counted.join(runs, "digest", "left").withColumn("runs", F.coalesce("runs", "none"))
-    return joined.drop("digest", "none")
+    runs = finds.distinct().groupBy(DIGEST).agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    counted = _scan(keyed, items.limit(0), window, [*carry, DIGEST]).withColumnRenamed("runs", "__sl_none")
+    joined = counted.join(runs, DIGEST, "left").withColumn("runs", F.coalesce("runs", "__sl_none"))
+    return joined.drop(DIGEST, "__sl_none")
