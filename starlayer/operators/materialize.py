@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from starlayer.config import shared_dir
 
+_FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
@@ -22,6 +24,17 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to reliable checkpoint storage and return the stored copy."""
+    """Write ``df`` once to reliable checkpoint storage and return the stored copy.
+
+    The copy needs none of the shuffle files behind it, so Spark removes them at once. Else
+    those of a job with many steps would add up until the driver happens to collect garbage.
+    """
     ensure_checkpoint_dir(df)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(_FILE_CLEANUP)
+    conf.set(_FILE_CLEANUP, "true")
+    try:
+        # The setting holds for plans made while it is on.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.set(_FILE_CLEANUP, before)
