@@ -38,6 +38,8 @@ CLOSEST = 4
 MARK_BITS = 2048
 #: Larger buckets are compared in blocks of about so many documents.
 BLOCK = 512
+#: Entries of buckets that one task handles without a shuffle.
+MEMBERS_A_TASK = 100_000
 
 
 def order_sketches(shingles: np.ndarray, sketches: int, taken: int, seed: int = 11) -> list[int]:
@@ -157,15 +159,31 @@ def _verified_links(texts: DataFrame, buckets: DataFrame, words: int, similarity
     pairs = buckets.join(hubs.select("key", F.col("doc_id").alias("hub")), "key").where("doc_id <> hub")
     pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
     links = stable(_similar(pairs, texts, words, similarity))
-    marks, closest = stable(_marks(texts, words)), CLOSEST
+    marks, labels, closest = stable(_marks(texts, words)), component_labels(links), CLOSEST
     while True:
-        pairs = _apart(buckets, marks, component_labels(links), similarity, closest)
+        buckets = _open_buckets(buckets.select("key", "doc_id"), labels)
+        pairs = _apart(buckets, marks, similarity, closest)
         found = stable(_similar(pairs, texts, words, similarity))
         links = links.unionByName(found)
         if closest is None:
             return links
         if found.isEmpty():
             closest = None
+        else:
+            labels = component_labels(labels.toDF("a", "b").unionByName(found))
+
+
+def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``label`` of the buckets whose documents aren't all connected.
+
+    Labels only ever merge, so the other buckets are settled for good. What is left is
+    mostly small and kept in as few partitions.
+    """
+    members = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    apart = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    members = stable(members.join(apart.select("key"), "key", "left_semi"))
+    return members.coalesce(members.count() // MEMBERS_A_TASK + 1)
 
 
 def _marks(texts: DataFrame, words: int) -> DataFrame:
@@ -179,19 +197,17 @@ def _marks(texts: DataFrame, words: int) -> DataFrame:
     return map_rows(texts.select("doc_id", "text"), mark, "doc_id long, runs long, mark binary")
 
 
-def _apart(buckets: DataFrame, marks: DataFrame, labels: DataFrame, similarity: float, closest: int | None) -> DataFrame:
+def _apart(members: DataFrame, marks: DataFrame, similarity: float, closest: int | None) -> DataFrame:
     """Pairs ``doc_id``, ``hub`` that share a bucket, have different labels and may be similar
     by their marks; for each document of a block all of them, or the ``closest`` ones.
 
     One of two documents with different labels is outside the most common label of the bucket,
     so only such documents are compared with the others.
     """
-    members = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("label", F.coalesce("label", "doc_id"))
     labelled = members.groupBy("key", "label").agg(F.count("*").alias("n"))
     about = labelled.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("common"), F.sum("n").alias("n"), F.max("n").alias("inside"))
     blocks = lambda n: F.ceil(n / BLOCK)
-    about = about.where("n > inside").select("key", "common", blocks(F.col("n") - F.col("inside")).alias("rows"), blocks(F.col("n")).alias("columns"))
+    about = about.select("key", "common", blocks(F.col("n") - F.col("inside")).alias("rows"), blocks(F.col("n")).alias("columns"))
     members = members.join(about, "key").join(marks, "doc_id")
     # Each document outside meets all blocks of the bucket, and each document the few blocks of those outside.
     own = lambda parts: F.pmod(F.xxhash64("doc_id"), parts)
