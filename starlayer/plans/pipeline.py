@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starlayer.config import apply_runtime_settings
 from starlayer.operators.difference import LEFT, RIGHT, row_difference, surplus
 from starlayer.operators.materialize import stable
+from starlayer.operators.quality import keep_passing
 from starlayer.operators.versions import assert_one_row_per_key
 from starlayer.plans import gold, reports, silver
 from starlayer.sources.partitioned import PartitionedTable
@@ -296,7 +297,21 @@ def run_dim_products(spark: SparkSession, layout: Layout) -> None:
     """Fold new stage rows into the type-2 product dimension."""
     if not path_exists(spark, layout.product_stage):
         return
-    source = expose_stream_view(spark, layout.product_stage, PRODUCT_STAGE_VIEW)
+    _fold_products(spark, layout, expose_stream_view(spark, layout.product_stage, PRODUCT_STAGE_VIEW))
+
+
+def run_corrected_products(spark: SparkSession, layout: Layout) -> None:
+    """Fold all new product changes into the type-2 dimension, corrections sent later too.
+
+    A change that is sent again replaces the earlier one if it landed later, or at the same time
+    and is marked ``resent``. A dimension is fed by this job or by ``run_dim_products``, not both.
+    """
+    if path_exists(spark, layout.product_changes):
+        changes = stream_changes(spark, layout.product_changes, skip_change_commits=False)
+        _fold_products(spark, layout, keep_passing(changes, gold.PRODUCT_RULES), ("landed_at", "resent"))
+
+
+def _fold_products(spark: SparkSession, layout: Layout, source: DataFrame, precedence: tuple[str, ...] = ()) -> None:
     table = layout.gold_table("dim_products")
     name = layout.name("gold", "dim_products")
     ensure_schemas(spark, layout.gold_schema)
@@ -311,6 +326,7 @@ def run_dim_products(spark: SparkSession, layout: Layout) -> None:
         tracked_cols=gold.PRODUCT_TRACKED,
         on_commit=lambda path: register_table(spark, name, path, repoint=True),
         name="dim_products",
+        precedence=precedence,
     )
 
 

@@ -28,6 +28,8 @@ from starlayer.sources.landing import read_landing
 CATALOGUE_AS_OF = "2023-01-01 00:00:00"
 # Mail domain listed by customers_of_domain.
 LISTED_DOMAIN = "mailhub.example"
+# The customer account that all guests order with.
+GUEST_ACCOUNT = 1000001
 # Name under which the upper-casing function is registered for SQL.
 UPPER_FUNCTION = "upper_func"
 
@@ -210,6 +212,11 @@ def top_products_per_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products_per_brand(fact_of(spark, tables_dir, products=products), products, 3)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = fact_of(spark, tables_dir, customers_of(spark, tables_dir), products_of(spark, tables_dir))
+    return reports.products_bought_together(fact, GUEST_ACCOUNT, 5)
+
+
 def products_as_of(spark: SparkSession, tables_dir: str, as_of: str = CATALOGUE_AS_OF) -> DataFrame:
     return reports.products_as_of(products_of(spark, tables_dir), as_of)
 

@@ -330,6 +330,22 @@ ranked AS (
   FROM revenue WHERE revenue IS NOT NULL)
 SELECT year, brand, product_key, revenue, product_rank FROM ranked WHERE product_rank <= 3"""
 
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {FACT_CTES},
+bought AS (
+  SELECT DISTINCT customer_key, product_key FROM fact
+  WHERE customer_key IS NOT NULL AND product_key IS NOT NULL AND customer_id <> 1000001),
+buyers AS (SELECT product_key, count(*) AS n FROM bought GROUP BY product_key),
+shared AS (
+  SELECT a.product_key, b.product_key AS other_product_key, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_key = b.customer_key AND a.product_key <> b.product_key
+  GROUP BY a.product_key, b.product_key),
+scored AS (
+  SELECT s.*, CAST(shared_buyers AS DOUBLE) / (a.n + b.n - shared_buyers) AS overlap
+  FROM shared s JOIN buyers a ON s.product_key = a.product_key JOIN buyers b ON s.other_product_key = b.product_key)
+SELECT product_key, CAST(row_number() OVER w AS INTEGER) AS position, other_product_key, shared_buyers, overlap
+FROM scored WINDOW w AS (PARTITION BY product_key ORDER BY overlap DESC, other_product_key)
+QUALIFY position <= 5"""
+
 PRODUCTS_AS_OF = f"""WITH {SILVER_PRODUCTS_CTE}, {DIM_PRODUCTS_CTES}
 SELECT product_id, product_name, brand, price, category, valid_from FROM dim_products
 WHERE valid_from <= TIMESTAMPTZ '2023-01-01 00:00:00+00'

@@ -205,6 +205,33 @@ def top_products_per_brand(fact: DataFrame, products: DataFrame, k: int = 3) ->
     return ranked.select("year", "brand", "product_key", "revenue", F.col("product_rank").cast("int"))
 
 
+def products_bought_together(fact: DataFrame, shared_account: int, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` other products whose buyers overlap most with its own.
+
+    ``overlap`` is the number of customers who bought both over that of customers who bought
+    either. Orders without a known customer or product don't count, nor do those of
+    ``shared_account``, which stands for many people. Of equal products the smaller key comes first.
+
+    Customers are joined with themselves, which makes a row for each two products of a customer;
+    those are counted before they are shuffled, so what moves is at most the pairs of each task.
+    """
+    known = fact.where(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull() & (F.col("customer_id") != shared_account))
+    bought = known.select("customer_key", "product_key").distinct()
+    buyers = bought.groupBy("product_key").agg(F.count("*").alias("buyers"))
+    others = bought.withColumnRenamed("product_key", "other_product_key")
+    pairs = bought.join(others, "customer_key").where("product_key < other_product_key")
+    shared = pairs.groupBy("product_key", "other_product_key").agg(F.count("*").alias("shared_buyers"))
+    other_buyers = buyers.toDF("other_product_key", "other_buyers")
+    either = F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")
+    scored = shared.join(buyers, "product_key").join(other_buyers, "other_product_key").withColumn("overlap", F.col("shared_buyers") / either)
+    side = lambda one, other: F.struct(F.col(one).alias("product_key"), F.col(other).alias("other_product_key"))
+    sides = F.explode(F.array(side("product_key", "other_product_key"), side("other_product_key", "product_key")))
+    listed = scored.select(sides.alias("side"), "shared_buyers", "overlap").select("side.*", "shared_buyers", "overlap")
+    best_first = Window.partitionBy("product_key").orderBy(F.desc("overlap"), "other_product_key")
+    placed = listed.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
+    return placed.select("product_key", "position", "other_product_key", "shared_buyers", "overlap")
+
+
 def products_as_of(products: DataFrame, as_of: str) -> DataFrame:
     """The catalogue as it stood at instant ``as_of``."""
     return versions_as_of(products, as_of).select(

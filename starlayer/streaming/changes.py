@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starlayer.operators.quality import Rules, keep_passing, violation_counts
 from starlayer.operators.scd import scd2_history
+from starlayer.operators.versions import latest_per_key
 from starlayer.sources.tables import SnapshotTable, list_committed, path_exists
 
 WRITE_OP_COL = "_write_op"
@@ -161,6 +162,7 @@ def run_scd2_stream(
     tracked_cols: Sequence[str],
     on_commit: Callable[[str], None] | None = None,
     name: str = "scd2",
+    precedence: Sequence[str] = (),
 ) -> None:
     """Fold the ``source`` change stream into the type-2 ``table``.
 
@@ -168,9 +170,19 @@ def run_scd2_stream(
     with one sequence value raise, leaving table and log unchanged), append the batch
     to the change log, rebuild those keys' history from the log and store a new
     snapshot with the other keys unchanged. ``on_commit`` gets each new snapshot path.
+
+    With ``precedence``, rows with one key and sequence value are versions of one change. The
+    one that is greatest in those columns, compared from left to right, holds, whenever it
+    comes; so a correction changes the history behind it.
     """
     key_cols, tracked_cols = list(key_cols), list(tracked_cols)
-    columns = [*key_cols, sequence_col, *tracked_cols]
+    columns = [*key_cols, sequence_col, *tracked_cols, *precedence]
+
+    def history(changes: DataFrame) -> DataFrame:
+        if precedence:
+            changes = changes.withColumn("__sl_version", F.struct(*precedence))
+            changes = latest_per_key(changes, [*key_cols, sequence_col], "__sl_version")
+        return scd2_history(changes, key_cols, sequence_col, tracked_cols)
 
     def logged() -> DataFrame | None:
         if not path_exists(spark, log_root):
@@ -184,13 +196,13 @@ def run_scd2_stream(
             touched = rows.select(*key_cols).distinct()
             before = logged()
             candidate = rows if before is None else before.join(touched, key_cols, "left_semi").unionByName(rows)
-            scd2_history(candidate, key_cols, sequence_col, tracked_cols)  # raises on conflicts
+            history(candidate)  # raises on conflicts
             rows.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
         finally:
             rows.unpersist()
         log = logged()
         touched = log.join(spark.read.parquet(f"{log_root}/batch={batch_id}").select(*key_cols).distinct(), key_cols, "left_semi")
-        rebuilt = scd2_history(touched, key_cols, sequence_col, tracked_cols)
+        rebuilt = history(touched)
         current = table.read(spark)
         if current is None:
             updated = rebuilt

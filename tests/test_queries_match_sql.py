@@ -37,6 +37,7 @@ QUERIES = [
     "coupon_usage_by_year",
     "customer_cohort_retention",
     "top_products_per_brand",
+    "products_bought_together",
     "products_as_of",
     "product_price_history",
     "fact_orders_point_in_time",

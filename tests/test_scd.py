@@ -106,3 +106,24 @@ def test_scd2_stream_late_replayed_and_conflicting(spark, scratch):
         run()
     assert _history(table.read(spark)) == [(1, 2, 10.0), (2, 3, 12.0), (3, 4, 10.0), (4, None, None)]
     assert table.read(spark).where(F.col("valid_to").isNull()).count() == 1
+
+
+def test_scd2_stream_takes_in_corrections(spark, scratch):
+    schema = "pid long, changed_at timestamp, price double, landed_at timestamp, resent boolean"
+    source_dir, table = f"{scratch}/source", SnapshotTable(f"{scratch}/dim")
+
+    def apply(batch, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source_dir}/b{batch}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
+        paths = f"{scratch}/log", f"{scratch}/checkpoint"
+        run_scd2_stream(spark, stream, table, *paths, ["pid"], "changed_at", ["price"], precedence=["landed_at", "resent"])
+        return _history(table.read(spark))
+
+    first = [(1, _ts(1), 10.0, _ts(5), False), (1, _ts(2), 12.0, _ts(5), False), (1, _ts(3), None, _ts(5), False)]
+    assert apply(1, first) == [(1, 2, 10.0), (2, 3, 12.0), (3, None, None)]
+    # The corrected change no longer differs from the one before it, so its version goes.
+    assert apply(2, [(1, _ts(2), 10.0, _ts(6), True)]) == [(1, 3, 10.0), (3, None, None)]
+    # An older version that comes late changes nothing, nor does a replay.
+    assert apply(3, [(1, _ts(2), 11.0, _ts(4), True), *first]) == [(1, 3, 10.0), (3, None, None)]
+    # Of two that landed at once, the one that was sent again holds.
+    assert apply(4, [(1, _ts(3), 9.0, _ts(5), True)]) == [(1, 3, 10.0), (3, None, 9.0)]
