@@ -19,11 +19,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starlayer.operators.quality import Rules, keep_passing, violation_counts
+from starlayer.operators.quality import ALL_RULES, Rules, failure_metrics, keep_passing
 from starlayer.operators.scd import scd2_history
 from starlayer.operators.versions import latest_per_key
 from starlayer.sources.tables import SnapshotTable, list_committed, path_exists
@@ -120,14 +120,18 @@ def run_rules_stage(
     spark = source.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch-{batch_id:09d}"
-        outputs = {
-            counts_path: violation_counts(batch, rules).select(F.lit(batch_id).alias("batch"), "rule", "failed_rows"),
-            stage_path: keep_passing(batch, rules),
-        }
-        for path, rows in outputs.items():
-            if not path_exists(spark, f"{path}/{part}/_SUCCESS"):
-                rows.write.mode("overwrite").parquet(f"{path}/{part}")
+        counts, stage = (f"{path}/batch-{batch_id:09d}" for path in (counts_path, stage_path))
+        if not path_exists(spark, f"{stage}/_SUCCESS"):
+            # One read of the batch: failures are counted while the kept rows are written.
+            seen = Observation()
+            keep_passing(batch.observe(seen, *failure_metrics(rules)), rules).write.mode("overwrite").parquet(stage)
+            failed = seen.get
+        elif not path_exists(spark, f"{counts}/_SUCCESS"):
+            failed = batch.agg(*failure_metrics(rules)).first().asDict()
+        else:
+            return
+        rows = [(batch_id, rule, failed.get(rule, 0)) for rule in (*rules, ALL_RULES)]
+        spark.createDataFrame(rows, "batch INT, rule STRING, failed_rows BIGINT").coalesce(1).write.mode("overwrite").parquet(counts)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_batches(writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}"), most_batches)

@@ -25,6 +25,11 @@ def test_stage_counts_and_restart(spark, scratch):
     assert run() == first
     # A new checkpoint tries the finished batch again, as after a stop before its commit.
     assert run(f"{scratch}/cp2") == first
+    # Had it stopped before the failures were stored, they are counted again.
+    other = f"{scratch}/counts-again"
+    run_rules_stage(stream_changes(spark, changes), RULES, stage, other, f"{scratch}/cp3")
+    assert {r.rule: r.failed_rows for r in stored.parquet(other).collect()} == first[1]
+    assert run() == first
     append_changes(spark.createDataFrame([(3, "c"), (None, None)], SCHEMA), changes)
     # Rows re-emitted by a rewrite are skipped by consumers.
     append_changes(spark.createDataFrame([(1, "a")], SCHEMA), changes, write_op="overwrite")
