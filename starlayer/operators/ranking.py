@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starlayer.operators.materialize import stable
 
@@ -22,6 +23,16 @@ _PID = "__sl_rk_pid"
 _FIRST = "__sl_rk_first"
 _COUNT = "__sl_rk_count"
 _BEFORE = "__sl_rk_before"
+_START = "__sl_rk_start"
+_VALUES = "__sl_rk_values"
+_DENSE = "__sl_rk_dense"
+_RANK = "__sl_rk_rank"
+
+# JSON options that keep microseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+#: Sort keys that are sampled for each range of rows.
+SAMPLES_A_RANGE = 20
 
 # monotonically_increasing_id keeps the partition index in the upper 31 bits and the
 # record number within the partition in the lower 33 bits.
@@ -87,59 +98,75 @@ def with_group_prefix(
     return numbered.withColumn(out_col, F.col(_BEFORE) + F.col(_RID) - F.col(_FIRST)).drop(_RID, _PID, _FIRST, _BEFORE)
 
 
-def _place_values(values: DataFrame, group_cols: list[str], order_by: list[str]) -> DataFrame:
-    """Place the distinct ``values`` of each partition in their whole group.
+def _after(row: Sequence[Column], bound: Column, descending: Sequence[bool]) -> Column:
+    """Whether a row's sort key comes after ``bound`` or equals it, NULLs last."""
+    result = F.lit(True)
+    for n, (value, down) in reversed(list(enumerate(zip(row, descending, strict=True)))):
+        limit = bound.getField(f"k{n}")
+        beyond = value < limit if down else value > limit
+        beyond = F.when(limit.isNull(), False).when(value.isNull(), True).otherwise(beyond)
+        result = beyond | (value.eqNullSafe(limit) & result)
+    return result
+
 
-    Adds ``__sl_rk_start`` (rows of the group before the first row with the value),
-    ``__sl_rk_dense`` (its position among the group's distinct values) and
-    ``__sl_rk_shift`` (what turns a row id into a row number).
+def _range_number(df: DataFrame, cols: Sequence[str], descending: Sequence[bool], ranges: int) -> Column:
+    """The number of the range that a row belongs to, in the order of ``cols``.
 
-    A frequent value can fill the end of one partition, several whole ones and the start
-    of another. All of them take the start of the first and count it once.
+    The bounds come from a random sample of ``SAMPLES_A_RANGE`` keys for each range. They are
+    constants of the returned expression, so every plan that uses it cuts the rows alike.
     """
-    local = Window.partitionBy(_PID, *group_cols).orderBy(_FIRST)
-    values = values.withColumn("nth", F.row_number().over(local))
+    keys = [F.col(c).alias(f"k{n}") for n, c in enumerate(cols)]
+    sample = df.select(*keys).orderBy(F.rand(17)).limit(ranges * SAMPLES_A_RANGE)
+    ordered = sample.orderBy(*[_sort_key(f"k{n}", down) for n, down in enumerate(descending)])
+    found = [row[0] for row in ordered.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
+    chosen = found[SAMPLES_A_RANGE::SAMPLES_A_RANGE]
+    if not chosen:
+        return F.lit(0)
+    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema), _EXACT_TIMES)
+    # Binary search: each step skips half of the bounds that are left.
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(len(chosen).bit_length()))])
+    row = [F.col(c) for c in cols]
+
+    def search(at: Column, step: Column) -> Column:
+        ahead = (at + step <= len(chosen)) & _after(row, F.get(bounds, at + step - 1), descending)
+        return F.when(ahead, at + step).otherwise(at)
+
+    # It is never NULL; this spares the filter that a join on it would add.
+    return F.coalesce(F.aggregate(steps, F.lit(0), search), F.lit(0))
+
+
+def _slices(rows: DataFrame, group_cols: list[str], order_by: list[str], keys: Sequence[Column]) -> DataFrame:
+    """For each range and group of ``rows``, what turns local ranks into those of the group.
+
+    ``__sl_rk_before`` and ``__sl_rk_values`` count the rows and the different values of earlier
+    ranges, and ``__sl_rk_start`` the rows before the range's first value. A frequent value can
+    fill the end of one range, several whole ones and the start of another. All of them take the
+    start of the first and count it once.
+    """
+    counted = rows.groupBy(_PID, *group_cols, *order_by).agg(F.count("*").alias(_COUNT))
+    nth = F.row_number().over(Window.partitionBy(_PID, *group_cols).orderBy(*keys))
     value = F.struct(*order_by)
-    slices = values.groupBy(_PID, *group_cols).agg(
-        F.min(_FIRST).alias("slice_first"),
-        F.sum(_COUNT).alias(_COUNT),
-        F.count("*").alias("distinct_values"),
-        F.min_by(value, _FIRST).alias("head"),
-        F.max_by(value, _FIRST).alias("tail"),
-        F.max(_FIRST).alias("tail_first"),
+    slices = counted.withColumn("nth", nth).groupBy(_PID, *group_cols).agg(
+        F.sum(_COUNT).alias("rows"),
+        F.count("*").alias("values"),
+        F.min_by(value, "nth").alias("head"),
+        F.max_by(value, "nth").alias("tail"),
+        F.max_by(_COUNT, "nth").alias("tail_rows"),
     )
     earlier = _earlier(group_cols)
-    previous_tail = F.lag("tail").over(Window.partitionBy(*group_cols).orderBy(_PID))
+    previous_tail = F.lag(F.struct("tail")).over(Window.partitionBy(*group_cols).orderBy(_PID))
     slices = slices.withColumns(
-        {_BEFORE: F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)), "continued": F.col("head").eqNullSafe(previous_tail)}
-    )
-    # Where the last value of a partition starts, unless it started in an earlier one.
-    tail_start = F.when(
-        ~(F.col("continued") & (F.col("distinct_values") == 1)),
-        F.col(_BEFORE) + F.col("tail_first") - F.col("slice_first"),
-    )
-    slices = slices.withColumn("tail_start", tail_start).withColumns(
         {
-            "head_start": F.when(F.col("continued"), F.last("tail_start", ignorenulls=True).over(earlier)).otherwise(F.col(_BEFORE)),
-            "values_before": F.coalesce(
-                F.sum(F.col("distinct_values") - F.col("continued").cast("int")).over(earlier), F.lit(0)
-            )
-            - F.col("continued").cast("int"),
+            _BEFORE: F.coalesce(F.sum("rows").over(earlier), F.lit(0)),
+            "continued": F.struct("head").eqNullSafe(previous_tail).cast("int"),
         }
     )
-    shift = F.col(_BEFORE) - F.col("slice_first")
-    placed = _match(
-        values, slices.select(_PID, *group_cols, "continued", "head_start", "values_before", shift.alias("__sl_rk_shift")), group_cols
-    )
-    start = F.when(F.col("nth") == 1, F.col("head_start")).otherwise(F.col("__sl_rk_shift") + F.col(_FIRST))
-    return placed.select(
-        _PID,
-        *group_cols,
-        *order_by,
-        start.alias("__sl_rk_start"),
-        (F.col("values_before") + F.col("nth")).alias("__sl_rk_dense"),
-        "__sl_rk_shift",
-    )
+    # Where the last value of a range starts, unless it started in an earlier one.
+    tail_start = F.when((F.col("continued") == 0) | (F.col("values") > 1), F.col(_BEFORE) + F.col("rows") - F.col("tail_rows"))
+    slices = slices.withColumn("tail_start", tail_start)
+    start = F.when(F.col("continued") == 1, F.last("tail_start", ignorenulls=True).over(earlier)).otherwise(F.col(_BEFORE))
+    values = F.coalesce(F.sum(F.col("values") - F.col("continued")).over(earlier), F.lit(0)) - F.col("continued")
+    return slices.select(_PID, *group_cols, _BEFORE, start.alias(_START), values.alias(_VALUES))
 
 
 def add_rankings(
@@ -161,20 +188,29 @@ def add_rankings(
     the rows of a frequent value over several partitions. Any of the three output
     columns may be left out by passing ``None``. All input columns pass through
     unchanged; the result has one row per input row.
+
+    ``df`` is read three times, for a sample, a summary and the rows, so it must give the same
+    rows each time. Each row is shuffled once, to the task that numbers its range.
     """
-    group_cols, order_by = list(partition_by), list(order_by)
-    keys = [_sort_key(c, descending) for c in order_by] + [F.asc_nulls_last(c) for c in tie_breakers]
-    rows = _range_numbered(df, group_cols, keys, num_partitions)
-    values = rows.groupBy(_PID, *group_cols, *order_by).agg(F.min(_RID).alias(_FIRST), F.count("*").alias(_COUNT))
-    # The partition is part of the join key, so no key has more rows than one partition.
-    ranked = _match(rows, _place_values(values, group_cols, order_by), group_cols + order_by)
+    group_cols, order_by, tie_breakers = list(partition_by), list(order_by), list(tie_breakers)
+    ranges = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    directions = [False] * len(group_cols) + [descending] * len(order_by) + [False] * len(tie_breakers)
+    rows = df.withColumn(_PID, _range_number(df, group_cols + order_by + tie_breakers, directions, ranges))
+    keys = [_sort_key(c, descending) for c in order_by]
+    slices = _slices(rows, group_cols, order_by, keys)
+    by_value = Window.partitionBy(_PID, *group_cols).orderBy(*keys)
+    by_row = Window.partitionBy(_PID, *group_cols).orderBy(*keys, *[F.asc_nulls_last(c) for c in tie_breakers])
+    # The row numbers come first, as their order also serves the ranks.
+    rows = rows.withColumn(_RID, F.row_number().over(by_row))
+    rows = rows.withColumns({_DENSE: F.dense_rank().over(by_value), _RANK: F.rank().over(by_value)})
+    ranked = _match(rows, slices, group_cols)
     ranks = {
-        dense_rank_col: F.col("__sl_rk_dense"),
-        rank_col: F.col("__sl_rk_start") + 1,
-        row_number_col: F.col(_RID) + F.col("__sl_rk_shift") + 1,
+        dense_rank_col: F.col(_VALUES) + F.col(_DENSE),
+        rank_col: F.when(F.col(_DENSE) == 1, F.col(_START) + 1).otherwise(F.col(_BEFORE) + F.col(_RANK)),
+        row_number_col: F.col(_BEFORE) + F.col(_RID),
     }
     added = {name: rank.cast("int") for name, rank in ranks.items() if name}
-    return ranked.withColumns(added).drop(_RID, _PID, "__sl_rk_start", "__sl_rk_dense", "__sl_rk_shift")
+    return ranked.withColumns(added).drop(_RID, _PID, _DENSE, _RANK, _BEFORE, _START, _VALUES)
 
 
 def top_with_ties(

@@ -57,6 +57,24 @@ def test_value_over_several_partitions(spark):
         assert out.exceptAll(expected).isEmpty()
 
 
+def test_ranges_keep_order_of_close_times(spark):
+    """Times that differ by microseconds, text and NULLs in every column, in both directions."""
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", 'b"\\', None]), rnd.choice([None, *range(40)]), rnd.choice(["x", "", None]), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, micros long, name string, id long").withColumn("at", F.timestamp_micros("micros"))
+    for down, order in ((True, F.desc_nulls_last), (False, F.asc_nulls_last)):
+        w = Window.partitionBy("g").orderBy(order("at"), order("name"))
+        numbers = F.row_number().over(w.orderBy(order("at"), order("name"), "id"))
+        expected = df.withColumns({"flag": F.dense_rank().over(w), "rank_flag": F.rank().over(w), "row_flag": numbers})
+        out = add_rankings(df, ["g"], ["at", "name"], descending=down, tie_breakers=["id"], num_partitions=60)
+        assert out.count() == len(rows) and out.exceptAll(expected).isEmpty()
+
+
+def test_ranking_without_rows(spark):
+    df = spark.createDataFrame([], "year int, total_amount double")
+    assert add_rankings(df, ["year"], ["total_amount"]).isEmpty()
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     df = spark.range(100).selectExpr("id", "id % 3 AS g")
     plan = top_with_ties(df, ["g"], ["id"], 3)._jdf.queryExecution().executedPlan().toString()
