@@ -26,7 +26,7 @@ from starlayer.config import apply_runtime_settings
 from starlayer.operators.difference import LEFT, RIGHT, row_difference, surplus
 from starlayer.operators.materialize import stable
 from starlayer.operators.quality import keep_passing
-from starlayer.operators.versions import assert_one_row_per_key
+from starlayer.operators.versions import assert_one_row_per_key, latest_per_key
 from starlayer.plans import gold, reports, silver
 from starlayer.sources.partitioned import PartitionedTable
 from starlayer.sources.tables import (
@@ -41,6 +41,7 @@ from starlayer.sources.tables import (
 from starlayer.streaming.changes import (
     append_loads,
     expose_stream_view,
+    run_batches,
     run_rules_stage,
     run_scd2_stream,
     stream_changes,
@@ -97,6 +98,10 @@ class Layout:
     def product_stage(self) -> str:
         return self.path("gold", "products_stage")
 
+    @property
+    def fact_changes(self) -> str:
+        return self.path("gold", "fact_orders_changes")
+
     @property
     def product_rule_failures(self) -> str:
         return self.path("gold", "product_rule_failures")
@@ -386,6 +391,48 @@ def fact_orders_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return layout.gold_table("fact_orders").read(spark).select(*gold.FACT_COLUMNS)
 
 
+def record_fact_changes(spark: SparkSession, layout: Layout) -> None:
+    """Append what each new version of the fact inserted or updated to the gold table
+    ``fact_orders_changes``, which only grows.
+
+    ``fact_version`` numbers the versions. Each has a folder of its own, so a run after a stop
+    adds what is missing and records nothing twice.
+    """
+    table, name, before = layout.gold_table("fact_orders"), layout.name("gold", "fact_orders_changes"), None
+    recorded = set(list_committed(spark, layout.fact_changes))
+    for version in table.versions(spark):
+        part = version.rpartition("/")[2].removesuffix(".json")
+        if part not in recorded:
+            changes = table.changed_rows(spark, before, version, ["order_id"])
+            changes = changes.select(F.lit(int(part[1:])).alias("fact_version"), "change_type", *gold.FACT_COLUMNS)
+            changes.write.mode("overwrite").parquet(f"{layout.fact_changes}/{part}")
+        before = version
+    if before:
+        register_table(spark, name, layout.fact_changes, repoint=False, recursive=True)
+        spark.catalog.refreshTable(name)
+
+
+def follow_fact_changes(
+    spark: SparkSession, feed: str, copy: PartitionedTable, checkpoint: str, most_batches: int | None = None
+) -> None:
+    """Bring ``copy``, a copy of the order fact kept elsewhere, up to date from the table ``feed``.
+
+    The feed is read by its name as a stream. The copy keeps the ``fact_version`` of each order,
+    and only later changes apply; so one that comes again, or late, has no effect.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch.drop("change_type"), ["order_id"], "fact_version")
+        held = copy.read(spark)
+        if held is not None:
+            held = held.select("order_id", F.col("fact_version").alias("held"))
+            latest = latest.join(held, "order_id", "left").where("held IS NULL OR held < fact_version").drop("held")
+        copy.merge(spark, latest, ["order_id"])
+
+    changes = spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", str(FILES_A_BATCH)).table(feed)
+    run_batches(changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), most_batches)
+
+
 def fact_changes_by_year(spark: SparkSession, layout: Layout, before: str, after: str) -> DataFrame:
     """What happened to each year of the fact between two of its versions: rows before and
     after, orders that are new or differ, and how many of the year's data files are still used."""

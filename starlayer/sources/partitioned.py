@@ -39,8 +39,13 @@ class PartitionedTable:
 
     def current_path(self, spark: SparkSession) -> str | None:
         """The file of the newest version, or None."""
-        versions = [n for n in list_children(spark, f"{self.root}/versions", directories=False) if n.startswith("v")]
-        return f"{self.root}/versions/{versions[-1]}" if versions else None
+        versions = self.versions(spark)
+        return versions[-1] if versions else None
+
+    def versions(self, spark: SparkSession) -> list[str]:
+        """The files of all versions, oldest first."""
+        names = list_children(spark, f"{self.root}/versions", directories=False)
+        return [f"{self.root}/versions/{name}" for name in names if name.startswith("v")]
 
     def exists(self, spark: SparkSession) -> bool:
         return self.current_path(spark) is not None
@@ -120,6 +125,24 @@ class PartitionedTable:
             raise ValueError(f"{name} would show a table without rows")
         spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {' UNION ALL '.join(parts)}")
 
+    def changed_rows(self, spark: SparkSession, before: str | None, after: str, key_cols: Sequence[str]) -> DataFrame:
+        """The rows of version ``after`` that ``before`` lacks or has with other values, with
+        ``change_type``: ``insert`` if the key is new, else ``update``.
+
+        Only parts that were written between the two versions are read. NULL equals NULL.
+        Without ``before`` all rows are inserts.
+        """
+        new, keys = self._version(spark, after), list(key_cols)
+        old = self._version(spark, before) or {"schema": new["schema"], "parts": {}}
+        written = [part for part in new["parts"] if new["parts"][part] != old["parts"].get(part)]
+        replaced = [part for part in old["parts"] if old["parts"][part] != new["parts"].get(part)]
+        rows = self._read_parts(spark, new, written)
+        previous = self._read_parts(spark, old, replaced)
+        row = F.struct(*rows.columns)
+        both = rows.join(previous.select(*keys, row.alias("__sl_row")), keys, "left")
+        kind = F.when(F.col("__sl_row").isNull(), "insert").otherwise("update")
+        return both.where(~row.eqNullSafe(F.col("__sl_row"))).select(kind.alias("change_type"), *rows.columns)
+
     def files_by_part(self, spark: SparkSession, version: str) -> DataFrame:
         """``part`` and ``file`` for every data file with rows of a version."""
         rows = self.read(spark, version)

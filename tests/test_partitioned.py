@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starlayer.plans.pipeline import Layout, follow_fact_changes, record_fact_changes
 from starlayer.sources.partitioned import PartitionedTable
 
 SCHEMA = "id long, year int, value string"
@@ -37,6 +38,31 @@ def test_merge_writes_only_changed_parts(spark, scratch):
     assert files(third) == files(second) and table.read(spark, first).count() == 40
 
 
+def test_a_copy_follows_the_changes(spark, scratch):
+    """Three versions of a made-up fact; the copy is stopped, and one change comes twice."""
+    schema = f"feed_{uuid.uuid4().hex[:8]}"
+    layout = Layout(landing=f"{scratch}/l", storage=f"{scratch}/s", gold_schema=schema)
+    spark.sql(f"CREATE SCHEMA {schema}")
+    fact, copy = layout.gold_table("fact_orders"), PartitionedTable(f"{scratch}/copy", "year")
+    columns = "order_id long, customer_key long, product_key long, order_date timestamp, year int, total_amount double, coupon_code string"
+    merge = lambda *rows: fact.merge(spark, spark.createDataFrame([(i, key, None, None, year, 1.0, None) for i, key, year in rows], columns), ["order_id"])
+    feed = lambda: sorted(tuple(r) for r in spark.table(f"{schema}.fact_orders_changes").select("fact_version", "order_id", "change_type").collect())
+    follow = lambda: follow_fact_changes(spark, f"{schema}.fact_orders_changes", copy, f"{scratch}/state")
+    merge((1, None, 2020), (2, 5, 2021), (3, 5, None))
+    record_fact_changes(spark, layout)
+    follow()
+    merge((1, 7, 2020), (2, 5, 2021), (4, 5, 2021))
+    merge((1, 7, 2022), (3, 5, None))
+    for _ in range(2):
+        record_fact_changes(spark, layout)
+        follow()
+        assert feed() == [(1, 1, "insert"), (1, 2, "insert"), (1, 3, "insert"), (2, 1, "update"), (2, 4, "insert"), (3, 1, "update")]
+        assert _rows(copy.read(spark).select(*fact.read(spark).columns)) == _rows(fact.read(spark))
+    # A stream that starts anew sends all changes again.
+    follow_fact_changes(spark, f"{schema}.fact_orders_changes", copy, f"{scratch}/other-state")
+    assert _rows(copy.read(spark).select(*fact.read(spark).columns)) == _rows(fact.read(spark))
+
+
 def test_a_failed_merge_changes_nothing(spark, scratch):
     table = PartitionedTable(f"{scratch}/t", "year", near=("id",))
     rows = spark.createDataFrame([(1, 2020, "a"), (2, 2021, "b")], SCHEMA)
