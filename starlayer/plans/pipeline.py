@@ -16,6 +16,7 @@ committed snapshots.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,6 +52,9 @@ from starlayer.streaming.ingest import FILES_A_BATCH, IngestResult, check_datase
 # What makes two landed rows the same product change.
 PRODUCT_CHANGE_KEY = ("product_id", "changed_at")
 
+#: Datasets whose new files are ingested at the same time.
+INGESTS_AT_ONCE = 4
+
 MANIFEST = ("orders", "products", "customers", "regions")
 
 
@@ -135,10 +139,16 @@ def run_bronze_ingest(spark: SparkSession, layout: Layout, dataset: str) -> Inge
 
 def run_bronze_manifest(spark: SparkSession, layout: Layout, manifest=MANIFEST) -> DataFrame:
     """Ingest every dataset of the manifest, each with its own state; one report row
-    per dataset with the files and rows this run added."""
+    per dataset with the files and rows this run added.
+
+    ``INGESTS_AT_ONCE`` datasets are ingested side by side, as small drops leave most of a
+    cluster idle. If one fails, the others are still completed before the error is raised.
+    """
     for dataset in manifest:
         check_dataset_name(dataset)
-    results = [run_bronze_ingest(spark, layout, dataset) for dataset in manifest]
+    ensure_schemas(spark, layout.bronze_schema)
+    with ThreadPoolExecutor(INGESTS_AT_ONCE) as pool:
+        results = list(pool.map(lambda dataset: run_bronze_ingest(spark, layout, dataset), manifest))
     return spark.createDataFrame(
         [(r.dataset, r.files, r.rows_added) for r in results],
         "dataset STRING, files BIGINT, rows_added BIGINT",
