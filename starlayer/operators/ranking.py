@@ -1,8 +1,8 @@
 """Ranking within groups that holds up when one group is a large share of the data.
 
 ``Window.partitionBy(year).orderBy(amount)`` sends every row of a year to one task.
-With a handful of years, a few tasks sort the whole table. The operators here use
-Spark's range partitioning instead: rows are spread over many partitions by the
+With a handful of years, a few tasks sort the whole table. The operators here cut the
+rows into ranges instead: rows are spread over many partitions by the
 full sort key, each partition numbers its own rows, and a small summary of the
 partitions turns local numbers into global ones. No group is ever gathered in one
 task, and neither are the rows that share one frequent value.
