@@ -71,3 +71,11 @@ def test_a_stopped_stage_goes_on_where_it_was(spark, scratch):
         return spark.read.option("recursiveFileLookup", "true").parquet(stage).count()
 
     assert [run(1), run(2), run(None), run(None), run(1)] == [1, 3, 4, 4, 4]
+
+
+def test_a_small_load_makes_one_file(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "id AS at", "1L AS load").repartition(20)
+    append_loads(rows, f"{scratch}/small", "load", ["id", "at"], "a")
+    stored = spark.read.parquet(f"{scratch}/small/a")
+    assert stored.count() == 1000
+    assert len(stored.inputFiles()) == 1
