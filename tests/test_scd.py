@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starlayer.operators import scd1_apply_loads, scd2_history
+from starlayer.operators import assert_one_row_per_key, scd1_apply_loads, scd2_history
 from starlayer.sources.tables import SnapshotTable
 from starlayer.streaming.changes import run_scd2_stream
 
@@ -127,3 +127,12 @@ def test_scd2_stream_takes_in_corrections(spark, scratch):
     assert apply(3, [(1, _ts(2), 11.0, _ts(4), True), *first]) == [(1, 3, 10.0), (3, None, None)]
     # Of two that landed at once, the one that was sent again holds.
     assert apply(4, [(1, _ts(3), 9.0, _ts(5), True)]) == [(1, 3, 10.0), (3, None, 9.0)]
+
+
+def test_different_rows_of_one_key_are_found_with_null_keys(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (2, 5, None), (3, 5, "b")]
+    schema = "id INT, load INT, value STRING"
+    assert_one_row_per_key(spark.createDataFrame(rows, schema), ["id", "load"], "rows")  # exact repeats may come
+    for other in ((1, None, "b"), (2, 5, "a")):
+        with pytest.raises(ValueError, match="two different rows"):
+            assert_one_row_per_key(spark.createDataFrame([*rows, other], schema), ["id", "load"], "rows")
