@@ -22,10 +22,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     longest path.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs, before = stable(pairs.distinct()), None
-    tasks = pairs.count() // EDGES_A_TASK + 1
-    while (now := _checksum(pairs)) != before:
-        before = now
+    pairs = stable(pairs.distinct())
+    now, before = _checksum(pairs), None
+    tasks = now[0] // EDGES_A_TASK + 1
+    while now[0] and now != before:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -34,6 +34,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         pairs = small.unionByName(least.withColumnRenamed("least", "b")).coalesce(tasks).distinct()
         pairs = stable(pairs.coalesce(tasks))
+        before, now = now, _checksum(pairs)
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 

@@ -160,17 +160,19 @@ def _verified_links(texts: DataFrame, buckets: DataFrame, words: int, similarity
     pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
     links = stable(_similar(pairs, texts, words, similarity))
     marks, labels, closest = stable(_marks(texts, words)), component_labels(links), CLOSEST
-    while True:
-        buckets = _open_buckets(buckets.select("key", "doc_id"), labels)
-        pairs = _apart(buckets, marks, similarity, closest)
-        found = stable(_similar(pairs, texts, words, similarity))
-        links = links.unionByName(found)
+    buckets = _open_buckets(buckets, labels)
+    while not buckets.isEmpty():
+        found = stable(_similar(_apart(buckets, marks, similarity, closest), texts, words, similarity))
+        # Labels link the same documents as all links behind them, of which there are many more.
+        links = labels.toDF("a", "b").unionByName(found)
         if closest is None:
             return links
         if found.isEmpty():
             closest = None
         else:
-            labels = component_labels(labels.toDF("a", "b").unionByName(found))
+            labels = component_labels(links)
+            buckets = _open_buckets(buckets.select("key", "doc_id"), labels)
+    return labels.toDF("a", "b")
 
 
 def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:

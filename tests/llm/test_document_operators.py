@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer.config import new_work_dir
+from starlayer.llm import near_duplicates
 from starlayer.llm.decontaminate import benchmark_overlap
 from starlayer.llm.elias_fano import EliasFano
 from starlayer.llm.language import identify_language
@@ -87,6 +88,16 @@ def test_near_duplicates_within_a_large_group_of_one_template(spark):
     assert found == {i: min(i, 29) for i in range(31)}
 
 
+def test_near_duplicates_need_no_further_search_once_all_are_linked(spark, monkeypatch):
+    searches, search = [], near_duplicates._apart
+    monkeypatch.setattr(near_duplicates, "_apart", lambda *args: searches.append(1) or search(*args))
+    # Texts made up for this test: one template of 200 words with a different last word.
+    text = " ".join(f"word{i}" for i in range(200))
+    documents = spark.createDataFrame([(i, f"{text} end{i}") for i in range(12)], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(documents).collect()} == {0}
+    assert not searches
+
+
 def test_alignment_reaches_the_limit_wherever_the_extra_words_stand():
     runs = np.arange(100, dtype=np.uint64)
     assert aligned_share(runs, runs[20:], 0.8) == aligned_share(runs, runs[:80], 0.8) == 0.8
